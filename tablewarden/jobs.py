@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import reports
+from tablewarden.plans import integrity, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -54,3 +54,59 @@ def misplaced_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_department_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.multi_department_heads(load_db(spark, data_dir, ["department"]))
+
+
+# ------------------------------------------------------------------------------ integrity audits
+
+ALL_TABLES = ["employee", "department", "project", "assignment", "involvement"]
+ALL_FEEDS = ["employee_change", "assignment_change", "project_change", "involvement_change", "department_change"]
+
+
+def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.ingest_snapshot(load_db(spark, data_dir, ALL_TABLES))
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.integrity_report(load_db(spark, data_dir, ALL_TABLES))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.duplicate_keys(load_db(spark, data_dir, ALL_TABLES))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.orphan_references(load_db(spark, data_dir, ALL_TABLES))
+
+
+def delete_restrict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ALL_TABLES + ["employee_change", "project_change", "department_change"]
+    return integrity.delete_restrict_check(load_db(spark, data_dir, names))
+
+
+def deferred_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["department_change", "department", "employee", "project", "assignment"]
+    return integrity.deferred_key_check(load_db(spark, data_dir, names))
+
+
+def weekly_hours_cap_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.weekly_hours_cap_violations(load_db(spark, data_dir, ["employee"]))
+
+
+def numeric_precision_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.numeric_precision_violations(load_db(spark, data_dir, ["employee"]))
+
+
+def name_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.name_length_violations(load_db(spark, data_dir, ["employee", "department", "project"]))
+
+
+def key_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.key_lookup_status(load_db(spark, data_dir, ["employee_change", "employee"]))
+
+
+def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.validate_calls(load_db(spark, data_dir, ALL_FEEDS))
+
+
+def unmatched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.unmatched_calls(load_db(spark, data_dir, ALL_TABLES + ALL_FEEDS))
