@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import integrity, reports
+from tablewarden.plans import integrity, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -110,3 +110,34 @@ def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.unmatched_calls(load_db(spark, data_dir, ALL_TABLES + ALL_FEEDS))
+
+
+# --------------------------------------------------------------------------------------- repairs
+
+
+def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.salary_by_role(load_db(spark, data_dir, ["employee", "project", "department"]))
+
+
+def reduce_hours_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.reduce_hours_once(load_db(spark, data_dir, ["employee", "assignment"]))
+
+
+def raise_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.raise_weekly_hours(load_db(spark, data_dir, ["employee", "assignment"]))
+
+
+def reduce_hours_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.reduce_hours_to_fit(load_db(spark, data_dir, ["employee", "assignment"]))
+
+
+def clear_overloaded_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.clear_overloaded_leads(load_db(spark, data_dir, ["project"]))
+
+
+def raise_underpaid_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.raise_underpaid_heads(load_db(spark, data_dir, ["department", "employee"]))
+
+
+def reassign_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.reassign_projects(load_db(spark, data_dir, ["involvement"]))
