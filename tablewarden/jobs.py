@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import integrity, repairs, reports
+from tablewarden.plans import guards, integrity, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -141,3 +141,67 @@ def raise_underpaid_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassign_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.reassign_projects(load_db(spark, data_dir, ["involvement"]))
+
+
+# ------------------------------------------------------------------------- deletions and guards
+
+
+def purge_staff_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    remaining, _ = guards.purge_staff_assignments(load_db(spark, data_dir, ["assignment", "employee", "project", "department"]))
+    return remaining
+
+
+def delete_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["employee_change", "employee", "department", "project", "assignment"])
+    return guards.delete_employees(db)["verdicts"]
+
+
+def purge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts, _, _ = guards.purge_orphans(load_db(spark, data_dir, ["project", "assignment", "involvement"]))
+    return counts
+
+
+def delete_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["project_change", "project", "assignment", "involvement"])
+    return guards.delete_projects(db)["report"]
+
+
+def guard_weekly_hours_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.guard_weekly_hours_floor(load_db(spark, data_dir, ["employee_change", "employee", "assignment"]))
+
+
+def guard_head_pay_with_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["employee_change", "employee", "department", "project"])
+    return guards.guard_head_pay_with_leads(db)
+
+
+def head_pay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.head_pay_audit(load_db(spark, data_dir, ["employee", "department"]))
+
+
+def head_pay_with_leads_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.head_pay_with_leads_audit(load_db(spark, data_dir, ["employee", "department", "project"]))
+
+
+def salary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.salary_alerts(load_db(spark, data_dir, ["employee_change", "employee"]))
+
+
+# -------------------------------------------------------------------------------------- profiles
+
+
+def department_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["department", "employee", "assignment", "involvement"])
+    return reports.department_health(db)
+
+
+def employee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.employee_profile(load_db(spark, data_dir, ["employee", "assignment", "project", "department"]))
+
+
+def lead_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lead_workload(load_db(spark, data_dir, ["project", "assignment"]))
+
+
+def project_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.project_staffing(load_db(spark, data_dir, ["project", "assignment", "involvement", "employee"]))

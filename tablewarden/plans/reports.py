@@ -244,3 +244,135 @@ MULTI_DEPARTMENT_HEADS_SQL = """
 SELECT head_id, COUNT(DISTINCT dept_id) AS n_departments FROM department
 WHERE head_id IS NOT NULL GROUP BY head_id HAVING COUNT(DISTINCT dept_id) >= 2
 """
+
+
+# ---------------------------------------------------------------------------------- profiles
+
+
+def department_health(db: Db) -> DataFrame:
+    """Per department: staff, overloaded staff, involvement rows and whether its head is underpaid."""
+    emp, dept = db["employee"], db["department"]
+    totals = assigned_hours(db["assignment"])
+    staff = emp.where(F.col("emp_id").isNotNull() & F.col("dept_id").isNotNull()).join(totals, "emp_id", "left")
+    per_dept = staff.groupBy("dept_id").agg(
+        F.count_distinct("emp_id").alias("n_employees"),
+        F.count_distinct(F.when(F.col("weekly_hours") < F.col("total_hours"), F.col("emp_id"))).alias("n_overloaded"),
+    )
+    inv = db["involvement"].groupBy("dept_id").agg(F.count(F.lit(1)).alias("n_projects"))
+    underpaid = underpaid_heads(db).select("dept_id").distinct().withColumn("head_underpaid", F.lit(True))
+    ids = dept.select("dept_id").distinct()
+    return ids.join(per_dept, "dept_id", "left").join(inv, "dept_id", "left").join(underpaid, "dept_id", "left").select(
+        "dept_id",
+        F.coalesce(F.col("n_employees"), F.lit(0)).cast("bigint").alias("n_employees"),
+        F.coalesce(F.col("n_overloaded"), F.lit(0)).cast("bigint").alias("n_overloaded"),
+        F.coalesce(F.col("n_projects"), F.lit(0)).cast("bigint").alias("n_projects"),
+        F.coalesce(F.col("head_underpaid"), F.lit(False)).alias("head_underpaid"),
+    )
+
+
+DEPARTMENT_HEALTH_SQL = f"""
+WITH t AS (SELECT emp_id, SUM(hours) AS t FROM assignment WHERE hours IS NOT NULL GROUP BY emp_id),
+s AS (SELECT e.dept_id, COUNT(DISTINCT e.emp_id) AS n_employees,
+             COUNT(DISTINCT CASE WHEN e.weekly_hours < t.t THEN e.emp_id END) AS n_overloaded
+      FROM employee e LEFT JOIN t ON t.emp_id = e.emp_id
+      WHERE e.emp_id IS NOT NULL AND e.dept_id IS NOT NULL GROUP BY e.dept_id),
+i AS (SELECT dept_id, COUNT(*) AS n FROM involvement GROUP BY dept_id),
+u AS (SELECT DISTINCT dept_id FROM ({UNDERPAID_HEADS_SQL}))
+SELECT d.dept_id, CAST(COALESCE(s.n_employees, 0) AS BIGINT) AS n_employees,
+       CAST(COALESCE(s.n_overloaded, 0) AS BIGINT) AS n_overloaded,
+       CAST(COALESCE(i.n, 0) AS BIGINT) AS n_projects, u.dept_id IS NOT NULL AS head_underpaid
+FROM (SELECT DISTINCT dept_id FROM department) d
+LEFT JOIN s ON s.dept_id = d.dept_id LEFT JOIN i ON i.dept_id = d.dept_id LEFT JOIN u ON u.dept_id = d.dept_id
+"""
+
+
+def employee_profile(db: Db) -> DataFrame:
+    """Per employee id: assignments, assigned hours, projects led, departments headed, overload flag."""
+    emp = db["employee"].where(F.col("emp_id").isNotNull())
+    a = db["assignment"].groupBy("emp_id").agg(
+        F.count(F.lit(1)).alias("n_assignments"), F.sum("hours").cast("bigint").alias("total_hours")
+    )
+    led = db["project"].where(F.col("lead_id").isNotNull()).groupBy(F.col("lead_id").alias("emp_id")).agg(
+        F.count(F.lit(1)).alias("projects_led")
+    )
+    headed = db["department"].where(F.col("head_id").isNotNull()).groupBy(F.col("head_id").alias("emp_id")).agg(
+        F.count_distinct("dept_id").alias("departments_headed")
+    )
+    caps = emp.groupBy("emp_id").agg(F.min("weekly_hours").alias("__cap"))
+    return caps.join(a, "emp_id", "left").join(led, "emp_id", "left").join(headed, "emp_id", "left").select(
+        "emp_id",
+        F.coalesce(F.col("n_assignments"), F.lit(0)).cast("bigint").alias("n_assignments"),
+        "total_hours",
+        F.coalesce(F.col("projects_led"), F.lit(0)).cast("bigint").alias("projects_led"),
+        F.coalesce(F.col("departments_headed"), F.lit(0)).cast("bigint").alias("departments_headed"),
+        F.coalesce(F.col("__cap") < F.col("total_hours"), F.lit(False)).alias("overloaded"),
+    )
+
+
+EMPLOYEE_PROFILE_SQL = """
+WITH a AS (SELECT emp_id, COUNT(*) AS n, SUM(hours) AS t FROM assignment GROUP BY emp_id),
+l AS (SELECT lead_id, COUNT(*) AS n FROM project WHERE lead_id IS NOT NULL GROUP BY lead_id),
+h AS (SELECT head_id, COUNT(DISTINCT dept_id) AS n FROM department WHERE head_id IS NOT NULL GROUP BY head_id),
+e AS (SELECT emp_id, MIN(weekly_hours) AS cap FROM employee WHERE emp_id IS NOT NULL GROUP BY emp_id)
+SELECT e.emp_id, CAST(COALESCE(a.n, 0) AS BIGINT) AS n_assignments, CAST(a.t AS BIGINT) AS total_hours,
+       CAST(COALESCE(l.n, 0) AS BIGINT) AS projects_led, CAST(COALESCE(h.n, 0) AS BIGINT) AS departments_headed,
+       COALESCE(e.cap < a.t, FALSE) AS overloaded
+FROM e LEFT JOIN a ON a.emp_id = e.emp_id LEFT JOIN l ON l.lead_id = e.emp_id LEFT JOIN h ON h.head_id = e.emp_id
+"""
+
+
+def lead_workload(db: Db) -> DataFrame:
+    """Per lead: projects led, distinct people assigned to them, and the hours on them.
+
+    Assignments are summed per project first, then per lead, so the General Overhead project's
+    many rows collapse before the join; only the distinct assignee count needs the raw pairs.
+    """
+    projects = db["project"].where(F.col("lead_id").isNotNull()).select("lead_id", "proj_id").distinct()
+    a = db["assignment"]
+    per_proj = a.groupBy("proj_id").agg(F.sum("hours").alias("__h"))
+    people = a.select("proj_id", "emp_id").distinct().join(projects, "proj_id").select("lead_id", "emp_id").distinct()
+    n_people = people.groupBy("lead_id").agg(F.count(F.lit(1)).alias("n_assignees"))
+    hours = projects.join(per_proj, "proj_id", "left").groupBy("lead_id").agg(
+        F.count(F.lit(1)).alias("n_projects"), F.sum("__h").cast("bigint").alias("total_hours")
+    )
+    return hours.join(n_people, "lead_id", "left").select(
+        "lead_id", "n_projects", F.coalesce(F.col("n_assignees"), F.lit(0)).cast("bigint").alias("n_assignees"), "total_hours"
+    )
+
+
+LEAD_WORKLOAD_SQL = """
+WITH p AS (SELECT DISTINCT lead_id, proj_id FROM project WHERE lead_id IS NOT NULL)
+SELECT p.lead_id, CAST(COUNT(DISTINCT p.proj_id) AS BIGINT) AS n_projects,
+       CAST(COUNT(DISTINCT a.emp_id) AS BIGINT) AS n_assignees, CAST(SUM(a.hours) AS BIGINT) AS total_hours
+FROM p LEFT JOIN assignment a ON a.proj_id = p.proj_id
+GROUP BY p.lead_id
+"""
+
+
+def project_staffing(db: Db) -> DataFrame:
+    """Per project: people assigned, hours, departments involved, and whether its lead is a known employee."""
+    ids = db["project"].select("proj_id").distinct()
+    a = db["assignment"].groupBy("proj_id").agg(
+        F.count_distinct("emp_id").alias("n_assignees"), F.sum("hours").cast("bigint").alias("total_hours")
+    )
+    i = db["involvement"].groupBy("proj_id").agg(F.count_distinct("dept_id").alias("n_departments"))
+    known = db["employee"].where(F.col("emp_id").isNotNull()).select(F.col("emp_id").alias("lead_id")).distinct()
+    led = db["project"].join(known, "lead_id", "left_semi").select("proj_id").distinct().withColumn("lead_known", F.lit(True))
+    return ids.join(a, "proj_id", "left").join(i, "proj_id", "left").join(led, "proj_id", "left").select(
+        "proj_id",
+        F.coalesce(F.col("n_assignees"), F.lit(0)).cast("bigint").alias("n_assignees"),
+        "total_hours",
+        F.coalesce(F.col("n_departments"), F.lit(0)).cast("bigint").alias("n_departments"),
+        F.coalesce(F.col("lead_known"), F.lit(False)).alias("lead_known"),
+    )
+
+
+PROJECT_STAFFING_SQL = """
+WITH a AS (SELECT proj_id, COUNT(DISTINCT emp_id) AS n, SUM(hours) AS t FROM assignment GROUP BY proj_id),
+i AS (SELECT proj_id, COUNT(DISTINCT dept_id) AS n FROM involvement GROUP BY proj_id),
+k AS (SELECT DISTINCT proj_id FROM project WHERE lead_id IN (SELECT emp_id FROM employee))
+SELECT p.proj_id, CAST(COALESCE(a.n, 0) AS BIGINT) AS n_assignees, CAST(a.t AS BIGINT) AS total_hours,
+       CAST(COALESCE(i.n, 0) AS BIGINT) AS n_departments, k.proj_id IS NOT NULL AS lead_known
+FROM (SELECT DISTINCT proj_id FROM project) p
+LEFT JOIN a ON a.proj_id = p.proj_id LEFT JOIN i ON i.proj_id = p.proj_id LEFT JOIN k ON k.proj_id = p.proj_id
+"""
