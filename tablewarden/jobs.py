@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import guards, integrity, repairs, reports
+from tablewarden.plans import guards, integrity, ordered, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -205,3 +205,39 @@ def lead_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.project_staffing(load_db(spark, data_dir, ["project", "assignment", "involvement", "employee"]))
+
+
+# ------------------------------------------------------------------------- ordered change calls
+
+
+def guard_salary_decrease(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordered.guard_salary_decrease(load_db(spark, data_dir, ["employee_change", "employee"])).verdicts
+
+
+def guard_hours_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordered.guard_hours_increase(load_db(spark, data_dir, ["employee_change", "employee"])).verdicts
+
+
+def set_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["employee_change", "employee", "assignment"])
+    return ordered.set_weekly_hours(db).verdicts
+
+
+def guard_assignment_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["assignment_change", "assignment", "employee"])
+    return ordered.guard_assignment_insert(db).verdicts
+
+
+def add_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["assignment_change", "assignment", "employee", "project"])
+    return ordered.add_assignments(db).verdicts
+
+
+def set_assignment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir, ["assignment_change", "assignment", "employee"])
+    return ordered.set_assignment_hours(db).verdicts
+
+
+def guard_assignment_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    offenders, _, _ = ordered.guard_assignment_update(load_db(spark, data_dir, ["assignment_change", "assignment", "employee"]))
+    return offenders
