@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import guards, integrity, ordered, repairs, reports
+from tablewarden.plans import guards, integrity, limits, ordered, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -241,3 +241,11 @@ def set_assignment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def guard_assignment_update(spark: SparkSession, data_dir: str) -> DataFrame:
     offenders, _, _ = ordered.guard_assignment_update(load_db(spark, data_dir, ["assignment_change", "assignment", "employee"]))
     return offenders
+
+
+def guard_lead_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return limits.guard_lead_limit(load_db(spark, data_dir, ["project_change", "project"])).verdicts
+
+
+def guard_department_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return limits.guard_department_limit(load_db(spark, data_dir, ["involvement_change", "involvement"])).verdicts

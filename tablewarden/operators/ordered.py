@@ -34,32 +34,44 @@ def fold_by_key(
     order: Sequence[str],
     step: Step,
     schema: StructType,
+    finish: Callable[[dict, tuple], Any] | None = None,
 ) -> DataFrame:
     """Run ``step(state, row)`` over the rows of each key in ``order``; collect what it returns.
 
     ``state`` is a fresh ``dict`` for every key.  ``step`` returns ``None``, one output row (a dict
-    with the fields of ``schema``) or a list of them.  Rows arrive as plain Python values
+    with the fields of ``schema``) or a list of them; ``finish(state, key)``, when given, runs after
+    the last row of each key and may return rows the same way.  Rows arrive as plain Python values
     (``int``, ``Decimal``, ``str``, ``None``), so 64-bit ids and decimals stay exact.
     """
     key, order = list(key), list(order)
     arrow_schema = to_arrow_schema(schema)
 
+    def emit(out: list[dict], res: Any) -> None:
+        if res is None:
+            return
+        if isinstance(res, list):
+            out.extend(res)
+        else:
+            out.append(res)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current: object = object()
+        fresh = object()
+        current: object = fresh
         state: dict = {}
         for batch in batches:
             out: list[dict] = []
             for row in batch.to_pylist():
                 k = tuple(row[c] for c in key)
                 if k != current:
+                    if finish is not None and current is not fresh:
+                        emit(out, finish(state, current))
                     current, state = k, {}
-                res = step(state, row)
-                if res is None:
-                    continue
-                if isinstance(res, list):
-                    out.extend(res)
-                else:
-                    out.append(res)
+                emit(out, step(state, row))
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+        if finish is not None and current is not fresh:
+            out = []
+            emit(out, finish(state, current))
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 

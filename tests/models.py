@@ -176,3 +176,43 @@ def statement_update(t):
         if a["emp_id"] in touched:
             totals[a["emp_id"]] += a["hours"] or 0
     return [(e, totals[e], caps[e]) for e in touched if caps.get(e) is not None and totals[e] > caps[e]]
+
+
+def lead_limit(t, limit=3):
+    proj = [dict(r) for r in t["project"]]
+    out = []
+    for c in calls(t["project_change"], {"insert", "set_lead"}):
+        lead = c["lead_id"]
+        if c["op"] == "insert":
+            rows, moved = [], 1
+        else:
+            rows = [p for p in proj if c["proj_id"] is not None and p["proj_id"] == c["proj_id"]]
+            moved = sum(1 for p in rows if p["lead_id"] != lead)
+        bad = lead is not None and sum(1 for p in proj if p["lead_id"] == lead) + moved > limit
+        if not bad:
+            if c["op"] == "insert":
+                proj.append({"proj_id": c["proj_id"], "proj_name": c["proj_name"], "lead_id": lead})
+            for p in rows:
+                p["lead_id"] = lead
+        out.append(verdict(c, "lead_limit" if bad else None, -20008 if bad else None, "proj_id", "lead_id"))
+    return out, proj
+
+
+def department_limit(t, limit=3):
+    inv = [dict(r) for r in t["involvement"]]
+    out = []
+    for c in calls(t["involvement_change"], {"insert", "move"}):
+        if c["op"] == "insert":
+            target, rows, moved = c["dept_id"], [], 1
+        else:
+            target = c["new_dept_id"]
+            rows = [i for i in inv if c["dept_id"] is not None and i["dept_id"] == c["dept_id"] and i["proj_id"] == c["proj_id"]]
+            moved = sum(1 for i in rows if i["dept_id"] != target)
+        bad = target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > limit
+        if not bad:
+            if c["op"] == "insert":
+                inv.append({"dept_id": c["dept_id"], "proj_id": c["proj_id"]})
+            for i in rows:
+                i["dept_id"] = target
+        out.append(verdict(c, "department_limit" if bad else None, -20009 if bad else None, "dept_id", "proj_id"))
+    return out, inv
