@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import guards, integrity, limits, ordered, repairs, reports
+from tablewarden.plans import guards, integrity, limits, operations, ordered, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -249,3 +249,24 @@ def guard_lead_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guard_department_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.guard_department_limit(load_db(spark, data_dir, ["involvement_change", "involvement"])).verdicts
+
+
+def set_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.set_salaries(load_db(spark, data_dir, ["employee_change", "employee", "department"])).verdicts
+
+
+def create_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.create_employees(load_db(spark, data_dir, ["employee_change", "employee", "department"])).verdicts
+
+
+def add_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.add_departments(load_db(spark, data_dir, ["department_change", "department", "employee"])).verdicts
+
+
+def accepted_salary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.accepted_salary_alerts(load_db(spark, data_dir, ["employee_change", "employee", "department"]))
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["employee_change", "assignment_change", "department_change", "employee", "department", "project", "assignment"]
+    return operations.reject_summary(load_db(spark, data_dir, names))

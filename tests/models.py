@@ -216,3 +216,123 @@ def department_limit(t, limit=3):
                 i["dept_id"] = target
         out.append(verdict(c, "department_limit" if bad else None, -20009 if bad else None, "dept_id", "proj_id"))
     return out, inv
+
+
+def _heads(t):
+    return {d["head_id"] for d in t["department"] if d["head_id"] is not None}
+
+
+def set_salaries(t):
+    emp = [dict(r) for r in t["employee"]]
+    heads = _heads(t)
+    by_id, by_dept = defaultdict(list), defaultdict(list)
+    for e in emp:
+        by_id[e["emp_id"]].append(e)
+        by_dept[e["dept_id"]].append(e)
+    out = []
+    for c in calls(t["employee_change"], {"set_salary"}):
+        x, s = c["emp_id"], c["salary"]
+        rows = by_id.get(x, []) if x is not None else []
+        rule = code = None
+        if not rows:
+            rule, code = "not_found", -20101
+        elif s is not None and any(r["salary"] is not None and r["salary"] > s for r in rows):
+            rule, code = "salary_decrease", -20103
+        elif s is not None:
+            for r in rows:
+                if r["dept_id"] is None:
+                    continue
+                for e in by_dept[r["dept_id"]]:
+                    if e["emp_id"] is None or e["emp_id"] == x or e["salary"] is None:
+                        continue
+                    if (x in heads and s <= e["salary"]) or (e["emp_id"] in heads and e["salary"] <= s):
+                        rule, code = "head_pay", -20104
+        if rule is None:
+            for r in rows:
+                r["salary"] = s
+        out.append(verdict(c, rule, code, "emp_id"))
+    return out, emp
+
+
+def create_employees(t):
+    emp = [dict(r) for r in t["employee"]]
+    heads = _heads(t)
+    depts = {d["dept_id"] for d in t["department"]}
+    ids = {e["emp_id"] for e in emp if e["emp_id"] is not None}
+    by_dept = defaultdict(list)
+    for e in emp:
+        by_dept[e["dept_id"]].append(e)
+
+    def big(v, digits):
+        return v is not None and abs(v) >= 10 ** digits
+
+    out, alerts = [], []
+    for c in calls(t["employee_change"], {"create"}):
+        x, d, s, h = c["emp_id"], c["dept_id"], c["salary"], c["weekly_hours"]
+        rule = code = None
+        if big(x, 9) or big(d, 9) or big(h, 2) or big(s, 8):
+            rule, code = "number_too_large", -20104
+        elif c["emp_name"] is not None and len(c["emp_name"]) > 30:
+            rule, code = "string_too_long", -20105
+        elif x is None:
+            rule, code = "null_id", -20999
+        elif x in ids:
+            rule, code = "duplicate_id", -20101
+        elif h is not None and h > 35:
+            rule, code = "hours_cap", -20103
+        elif d is not None and d not in depts:
+            rule, code = "unknown_department", -20102
+        elif d is not None and s is not None:
+            for e in by_dept[d]:
+                if e["emp_id"] is None or e["emp_id"] == x or e["salary"] is None:
+                    continue
+                if (e["emp_id"] in heads and e["salary"] <= s) or (x in heads and e["salary"] >= s):
+                    rule, code = "head_pay", -20106
+                    break
+        if rule is None:
+            row = {k: c[k] for k in ("emp_id", "emp_name", "weekly_hours", "dept_id", "salary")}
+            emp.append(row)
+            by_dept[d].append(row)
+            ids.add(x)
+            if s is not None and s > 5000:
+                alerts.append((c["seq"], *row.values()))
+        out.append(verdict(c, rule, code, "emp_id"))
+    return out, emp, alerts
+
+
+def add_departments(t):
+    emp = [dict(r) for r in t["employee"]]
+    heads = _heads(t)
+    depts = {d["dept_id"] for d in t["department"]}
+    dept_rows = [dict(r) for r in t["department"]]
+    by_id = defaultdict(list)
+    for e in emp:
+        by_id[e["emp_id"]].append(e)
+    out = []
+    for c in calls(t["department_change"], {"add"}):
+        d, x = c["dept_id"], c["head_id"]
+        rule = code = None
+        if d in depts:
+            rule, code = "duplicate_id", -20999
+        elif x is None or x not in by_id:
+            rule, code = "unknown_head", -20109
+        else:
+            old = [r["dept_id"] for r in by_id[x]]
+            for r in by_id[x]:
+                r["dept_id"] = d
+            now_heads = heads | {x}
+            rows = [e for e in emp if e["dept_id"] == d and e["emp_id"] is not None and e["salary"] is not None]
+            for hrow in rows:
+                for erow in rows:
+                    if hrow["emp_id"] in now_heads and erow["emp_id"] != hrow["emp_id"] and hrow["salary"] <= erow["salary"] \
+                            and x in (hrow["emp_id"], erow["emp_id"]):
+                        rule, code = "head_pay", -20110
+            if rule is not None:
+                for r, o in zip(by_id[x], old):
+                    r["dept_id"] = o
+        if rule is None:
+            depts.add(d)
+            heads.add(x)
+            dept_rows.append({"dept_id": d, "dept_name": c["dept_name"], "head_id": x})
+        out.append(verdict(c, rule, code, "dept_id", "head_id"))
+    return out, emp, dept_rows
