@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import guards, integrity, limits, operations, ordered, repairs, reports
+from tablewarden.plans import guards, integrity, limits, merges, operations, ordered, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -270,3 +270,19 @@ def accepted_salary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["employee_change", "assignment_change", "department_change", "employee", "department", "project", "assignment"]
     return operations.reject_summary(load_db(spark, data_dir, names))
+
+
+# ---------------------------------------------------------------------------------------- merges
+
+
+def merge_assignment_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.merge_assignment_calls(load_db(spark, data_dir, ["assignment_change", "assignment"]))
+
+
+def merge_employee_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.merge_employee_calls(load_db(spark, data_dir, ["employee_change", "employee"]))
+
+
+def publish_if_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    published, _, _ = merges.publish_if_clean(load_db(spark, data_dir, ["assignment", "assignment_change", "employee", "project"]))
+    return published
