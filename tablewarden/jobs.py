@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import guards, integrity, limits, merges, operations, ordered, repairs, reports
+from tablewarden.plans import guards, integrity, limits, merges, operations, ordered, reassign, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -286,3 +286,13 @@ def merge_employee_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_if_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     published, _, _ = merges.publish_if_clean(load_db(spark, data_dir, ["assignment", "assignment_change", "employee", "project"]))
     return published
+
+
+def staffing_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs every repair in order and reports, per table, how many rows the new version changed."""
+    db = load_db(spark, data_dir, ALL_TABLES)
+    return repairs.repair_summary(db, repairs.staffing_repair_run(db))
+
+
+def reassign_excess_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reassign.reassign_excess_projects(load_db(spark, data_dir, ["involvement"]))

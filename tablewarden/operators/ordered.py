@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,3 +118,29 @@ def converge(
         if changed == 0:
             return guess
     raise RuntimeError("ordered verdicts did not settle")
+
+
+def contiguous_rank(df: DataFrame, order: Sequence[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number the rows ``0, 1, 2, …`` in ``order`` without gathering them into one partition.
+
+    Rows are range-partitioned on ``order`` and the partition ids are materialised; each partition's
+    row count (one number per partition) gives its offset, and a row's rank is its partition's offset
+    plus its position inside the partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = lineage_cut(df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()))
+    counts = sorted((r["__pid"], r["count"]) for r in staged.groupBy("__pid").count().collect())
+    offsets, total = [], 0
+    for pid, count in counts:
+        offsets.append((pid, total))
+        total += count
+    if not offsets:
+        return staged.drop("__pid").withColumn(name, F.lit(None).cast("long"))
+    offset_df = spark.createDataFrame(offsets, "__pid int, __offset long")
+    w = Window.partitionBy("__pid").orderBy(*order)
+    return (
+        staged.join(F.broadcast(offset_df), "__pid")
+        .withColumn(name, F.col("__offset") + F.row_number().over(w) - 1)
+        .drop("__pid", "__offset")
+    )

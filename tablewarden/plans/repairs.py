@@ -233,3 +233,33 @@ SELECT CASE WHEN (SELECT t FROM t) IS NOT NULL AND dept_id IN (SELECT dept_id FR
        proj_id
 FROM involvement
 """
+
+
+def staffing_repair_run(db: Db) -> dict[str, DataFrame]:
+    """The original repair script end to end, each step reading the tables the previous step left.
+
+    Order: salaries by role; hours reduced until everybody fits; leads of more than three projects
+    cleared; underpaid heads raised once; involvements of over-committed departments moved.  Returns
+    the five repaired tables; ``repair_summary`` describes what changed.
+    """
+    out = dict(db)
+    out["employee"] = salary_by_role(out)
+    out["assignment"] = reduce_hours_to_fit(out)
+    out["project"] = clear_overloaded_leads(out)
+    out["employee"] = raise_underpaid_heads(out)
+    out["involvement"] = reassign_projects(out)
+    return {name: out[name] for name in ("employee", "department", "project", "assignment", "involvement")}
+
+
+def repair_summary(before: Db, after: Db) -> DataFrame:
+    """Per table: rows of the new version that were not in the old one.
+
+    "Changed" is a multiset difference (``exceptAll``), so repeated rows are counted faithfully.
+    """
+    out = None
+    for name in ("employee", "department", "project", "assignment", "involvement"):
+        old, new = before[name], after[name]
+        changed = new.exceptAll(old).agg(F.count(F.lit(1)).alias("rows_changed"))
+        row = changed.select(F.lit(name).alias("table_name"), F.col("rows_changed").cast("bigint"))
+        out = row if out is None else out.unionByName(row)
+    return out

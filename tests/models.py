@@ -336,3 +336,32 @@ def add_departments(t):
             dept_rows.append({"dept_id": d, "dept_name": c["dept_name"], "head_id": x})
         out.append(verdict(c, rule, code, "dept_id", "head_id"))
     return out, emp, dept_rows
+
+
+def reassign_excess(t, limit=3):
+    inv = t["involvement"]
+    by = defaultdict(list)
+    for r in inv:
+        by[r["dept_id"]].append(r["proj_id"])
+    holds = defaultdict(set)
+    for r in inv:
+        holds[r["dept_id"]].add(r["proj_id"])
+    out, excess = [], []
+    for d in sorted(by):
+        ps = sorted(by[d])
+        if len(ps) > limit:
+            out += [(d, p) for p in ps[:limit]]
+            excess += [(d, p) for p in ps[limit:]]
+        else:
+            out += [(d, p) for p in ps]
+    slots = [d for d in sorted(by) if 1 <= len(by[d]) < limit for _ in range(limit - len(by[d]))]
+    used = [False] * len(slots)
+    for d, p in excess:
+        for j, f in enumerate(slots):
+            if not used[j] and p not in holds[f]:
+                used[j] = True
+                holds[f].add(p)
+                d = f
+                break
+        out.append((d, p))
+    return out

@@ -73,3 +73,43 @@ def test_reduce_hours_to_fit_matches_loop(spark, folder):
     expected = sorted(((e, p, h) for e, rows in by_emp.items() for (p, _), h in zip(rows, final[e])), key=repr)
     got = sorted((tuple(r) for r in jobs.reduce_hours_to_fit(spark, data_dir(folder)).collect()), key=repr)
     assert got == expected
+
+
+def test_staffing_repair_run_leaves_nobody_overloaded(spark):
+    from tablewarden.plans import reports
+    from tablewarden.sources.tables import load_db
+
+    db = load_db(spark, data_dir("odd"), ["employee", "department", "project", "assignment", "involvement"])
+    after = repairs.staffing_repair_run(db)
+    assert reports.overloaded_employees(after).count() == 0
+    assert after["project"].where("lead_id IS NOT NULL").groupBy("lead_id").count().where("count > 3").count() == 0
+    for name in after:
+        assert after[name].count() == db[name].count()
+    summary = {r.table_name: r.rows_changed for r in repairs.repair_summary(db, after).collect()}
+    assert summary["department"] == 0 and summary["assignment"] > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("chunk_rows", [7, 1_000_000])
+def test_reassign_excess_projects_matches_walk(spark, folder, chunk_rows):
+    from models import load, reassign_excess
+    from tablewarden.plans.reassign import reassign_excess_projects
+    from tablewarden.sources.tables import load_db
+
+    expected = sorted(reassign_excess(load(data_dir(folder))), key=repr)
+    got = reassign_excess_projects(load_db(spark, data_dir(folder), ["involvement"]), chunk_rows=chunk_rows)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
+
+
+def test_reassign_excess_projects_skips_held_projects(spark):
+    from tablewarden.plans.reassign import reassign_excess_projects
+
+    inv = spark.createDataFrame(
+        [(1, 10), (1, 11), (1, 12), (1, 13), (1, 14), (1, 14), (2, 14), (3, 20), (3, 21), (4, 14), (4, 30)],
+        "dept_id bigint, proj_id bigint",
+    )
+    got = sorted(tuple(r) for r in reassign_excess_projects({"involvement": inv}, chunk_rows=1).collect())
+    # Excess of department 1: 13, 14, 14.  Slots: 2, 2, 3, 4.  Project 13 takes the first slot of
+    # department 2; both 14s skip department 2 (it holds 14) and department 4, so one lands in 3 and
+    # the other finds no slot and stays in department 1.
+    assert got == sorted([(1, 10), (1, 11), (1, 12), (2, 13), (3, 14), (1, 14), (2, 14), (3, 20), (3, 21), (4, 14), (4, 30)])
