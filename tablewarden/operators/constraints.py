@@ -77,7 +77,7 @@ def check_precision(df: DataFrame, col: str, digits: int) -> DataFrame:
 
 def fits_decimal(col: Column, precision: int, scale: int) -> Column:
     """True when the value survives a cast to ``DECIMAL(precision, scale)`` (NULL stays NULL)."""
-    return F.try_cast(col, DecimalType(precision, scale)).isNotNull() | col.isNull()
+    return col.try_cast(DecimalType(precision, scale)).isNotNull() | col.isNull()
 
 
 def check_length(df: DataFrame, col: str, limit: int) -> DataFrame:

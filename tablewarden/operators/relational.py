@@ -138,3 +138,22 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFram
 def group_sum(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
     """``SUM(col)`` per key, NULL when every value is NULL."""
     return df.groupBy(*keys).agg(F.sum(col).alias(name))
+
+
+def update_from(df: DataFrame, cond: Column, col: str, source: DataFrame) -> DataFrame:
+    """``SET col = (SELECT … )`` where the subquery yields one value: an empty subquery gives NULL.
+
+    ``source`` must have exactly one column; more than one row is an error, as in SQL.  The value is
+    fetched with a two-row ``limit``, so the check costs nothing however large ``source`` is.
+    """
+    rows = source.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("scalar subquery returned more than one row")
+    value = rows[0][0] if rows else None
+    return update_where(df, cond, {col: F.lit(value)})
+
+
+def apply_all_or_nothing(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], violations: DataFrame) -> tuple[dict[str, DataFrame], bool]:
+    """Commit or roll back a change: the new tables if ``violations`` is empty, else the old ones."""
+    clean = violations.isEmpty()
+    return (dict(after) if clean else dict(before)), clean
