@@ -296,3 +296,13 @@ def staffing_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassign_excess_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reassign.reassign_excess_projects(load_db(spark, data_dir, ["involvement"]))
+
+
+def key_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row that breaks one of the twelve keys, labelled with the key it breaks."""
+    return integrity.key_violations(load_db(spark, data_dir, ALL_TABLES))
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows that ingestion would quarantine, with the reason."""
+    return integrity.ingest_quarantine(load_db(spark, data_dir, ALL_TABLES))

@@ -434,3 +434,14 @@ SELECT 'fk_project_lead', CAST(COUNT(*) FILTER (WHERE lead_id IS NOT NULL AND le
 UNION ALL
 SELECT 'fk_assignment_employee', CAST(COUNT(*) FILTER (WHERE emp_id NOT IN (SELECT emp_id FROM employee WHERE emp_id IS NOT NULL)) AS BIGINT) FROM assignment
 """
+
+
+def ingest_quarantine(db: Db) -> DataFrame:
+    """Every quarantined distinct row of the five tables, as JSON, with its table and reason."""
+    out = None
+    for name, key in PRIMARY_KEYS.items():
+        _, quarantined = ingest_split(db[name], list(key))
+        cols = [c for c in quarantined.columns if c != "reason"]
+        rows = quarantined.select(F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*cols)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -47,3 +47,17 @@ def test_ingest_split_partitions_distinct_rows(spark):
     assert sorted(r.proj_id for r in kept.collect()) == [1, 3]
     reasons = sorted(((r.proj_id, r.reason) for r in quarantined.collect()), key=repr)
     assert reasons == sorted([(2, "duplicate_key"), (2, "duplicate_key"), (None, "null_key")], key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_violation_rows_add_up_to_the_report(spark, folder):
+    report = {r.constraint_name: r.n_violating_rows for r in jobs.integrity_report(spark, data_dir(folder)).collect()}
+    rows = jobs.key_violation_rows(spark, data_dir(folder)).groupBy("constraint_name").count().collect()
+    assert {r.constraint_name: r["count"] for r in rows} == {k: v for k, v in report.items() if v}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_rows_add_up_to_the_snapshot(spark, folder):
+    snap = {r.table_name: r.rows_quarantined for r in jobs.ingest_snapshot(spark, data_dir(folder)).collect()}
+    rows = jobs.ingest_quarantine(spark, data_dir(folder)).groupBy("table_name").count().collect()
+    assert {r.table_name: r["count"] for r in rows} == {k: v for k, v in snap.items() if v}
