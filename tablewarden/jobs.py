@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import guards, integrity, limits, merges, operations, ordered, reassign, repairs, reports
+from tablewarden.plans import employee_feed, guards, integrity, limits, merges, operations, ordered, reassign, repairs, reports
 from tablewarden.sources.tables import load_db
 
 
@@ -306,3 +306,9 @@ def key_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that ingestion would quarantine, with the reason."""
     return integrity.ingest_quarantine(load_db(spark, data_dir, ALL_TABLES))
+
+
+def apply_employee_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per employee call, creates, updates and deletes interleaved in seq order."""
+    db = load_db(spark, data_dir, ["employee_change", "employee", "department", "project", "assignment"])
+    return employee_feed.apply_employee_feed(db).verdicts

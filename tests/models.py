@@ -365,3 +365,91 @@ def reassign_excess(t, limit=3):
                 break
         out.append((d, p))
     return out
+
+
+def employee_feed(t, threshold=5000):
+    emp = [dict(r) for r in t["employee"]]
+    heads = _heads(t)
+    leads = {p["lead_id"] for p in t["project"] if p["lead_id"] is not None}
+    depts = {d["dept_id"] for d in t["department"]}
+    asg = [dict(r) for r in t["assignment"]]
+
+    def big(v, digits):
+        return v is not None and abs(v) >= 10 ** digits
+
+    def rows_of(x):
+        return [e for e in emp if x is not None and e["emp_id"] == x]
+
+    def head_pay(x, s):
+        for r in rows_of(x):
+            if r["dept_id"] is None:
+                continue
+            for e in emp:
+                if e["dept_id"] != r["dept_id"] or e["emp_id"] is None or e["emp_id"] == x or e["salary"] is None:
+                    continue
+                if (x in heads and s <= e["salary"]) or (e["emp_id"] in heads and e["salary"] <= s):
+                    return True
+        return False
+
+    out, alerts = [], []
+    for c in calls(t["employee_change"], {"create", "set_salary", "set_weekly_hours", "delete"}):
+        x, op, rule = c["emp_id"], c["op"], None
+        rows = rows_of(x)
+        if op == "create":
+            d, s, h = c["dept_id"], c["salary"], c["weekly_hours"]
+            if big(x, 9) or big(d, 9) or big(h, 2) or big(s, 8):
+                rule = "number_too_large"
+            elif c["emp_name"] is not None and len(c["emp_name"]) > 30:
+                rule = "string_too_long"
+            elif x is None:
+                rule = "null_id"
+            elif rows:
+                rule = "duplicate_id"
+            elif h is not None and h > 35:
+                rule = "hours_cap"
+            elif d is not None and d not in depts:
+                rule = "unknown_department"
+            else:
+                row = {k: c[k] for k in ("emp_id", "emp_name", "weekly_hours", "dept_id", "salary")}
+                emp.append(row)
+                if s is not None and head_pay(x, s):
+                    emp.remove(row)
+                    rule = "head_pay"
+                elif s is not None and s > threshold:
+                    alerts.append((c["seq"], *row.values()))
+        elif op == "set_salary":
+            s = c["salary"]
+            if not rows:
+                rule = "not_found"
+            elif s is not None and any(r["salary"] is not None and r["salary"] > s for r in rows):
+                rule = "salary_decrease"
+            else:
+                old = [r["salary"] for r in rows]
+                for r in rows:
+                    r["salary"] = s
+                if s is not None and head_pay(x, s):
+                    rule = "head_pay"
+                    for r, o in zip(rows, old):
+                        r["salary"] = o
+                elif s is not None and s > threshold:
+                    alerts += [(c["seq"], r["emp_id"], r["emp_name"], r["weekly_hours"], r["dept_id"], s) for r in rows]
+        elif op == "set_weekly_hours":
+            new = c["weekly_hours"]
+            hours = [a["hours"] for a in asg if a["emp_id"] == x and a["hours"] is not None]
+            if not rows:
+                rule = "not_found"
+            elif new is not None and hours and new < sum(hours):
+                rule = "below_assigned"
+            elif new is not None and any(r["weekly_hours"] is not None and r["weekly_hours"] < new for r in rows):
+                rule = "hours_increase"
+            else:
+                for r in rows:
+                    r["weekly_hours"] = new
+        else:
+            if x is not None and (x in heads or x in leads):
+                rule = "head_or_lead"
+            elif x is not None:
+                emp = [e for e in emp if e["emp_id"] != x]
+                asg = [a for a in asg if a["emp_id"] != x]
+        out.append((c["seq"], op, x, rule is None, rule))
+    return out, emp, asg, alerts
