@@ -312,3 +312,19 @@ def apply_employee_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per employee call, creates, updates and deletes interleaved in seq order."""
     db = load_db(spark, data_dir, ["employee_change", "employee", "department", "project", "assignment"])
     return employee_feed.apply_employee_feed(db).verdicts
+
+
+def apply_assignment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per assignment call, inserts, hour updates and deletes interleaved in seq order."""
+    db = load_db(spark, data_dir, ["assignment_change", "assignment", "employee", "project"])
+    return ordered.apply_assignment_feed(db).verdicts
+
+
+def apply_project_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per project call, inserts, lead changes and deletes interleaved in seq order."""
+    return limits.apply_project_feed(load_db(spark, data_dir, ["project_change", "project"])).verdicts
+
+
+def apply_involvement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per involvement call, inserts, moves and deletes interleaved in seq order."""
+    return limits.apply_involvement_feed(load_db(spark, data_dir, ["involvement_change", "involvement"])).verdicts

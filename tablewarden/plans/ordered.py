@@ -131,7 +131,7 @@ _FOLD_OUT = StructType(
 
 def _capacity_inputs(db: Db, ops: list[str]) -> DataFrame:
     """Assignment calls with what the stored tables say about them, one row per call."""
-    c = calls(db["assignment_change"], ops).select("seq", "emp_id", "proj_id", "hours")
+    c = calls(db["assignment_change"], ops).select("seq", "op", "emp_id", "proj_id", "hours")
     emp = _employee_state(db["employee"]).select("emp_id", "__known", "__cap")
     keys = db["assignment"].groupBy("emp_id", "proj_id").agg(
         F.count(F.lit(1)).alias("__key_rows"), F.coalesce(F.sum("hours"), F.lit(0)).alias("__key_hours")
@@ -256,3 +256,70 @@ def guard_assignment_update(db: Db) -> tuple[DataFrame, dict[str, DataFrame], in
 def statement_code(offenders: DataFrame) -> int | None:
     """-20006 when any touched employee ends above their weekly hours, else None."""
     return -20006 if not offenders.isEmpty() else None
+
+
+def _assignment_feed_step(state: dict, r: dict):
+    """Inserts, hour updates and deletes of one employee's assignments, in ``seq`` order.
+
+    State: the employee's total and, per project key touched so far, ``[rows, hours sum]``; keys not
+    touched yet are read from the stored counts carried on the call.
+    """
+    if not state:
+        state["total"] = r["__assigned"] or 0
+        state["keys"] = {}
+    proj, hours, op = r["proj_id"], r["hours"], r["op"]
+    keys = state["keys"]
+    rows, key_hours = keys.get(proj, [r["__key_rows"] or 0, r["__key_hours"] or 0])
+    rule = None
+    if op == "insert":
+        if not r["__known"]:
+            rule = "unknown_employee"
+        elif hours is not None and r["__cap"] is not None and state["total"] + hours > r["__cap"]:
+            rule = "over_capacity"
+        elif proj is None:
+            rule = "null_key"
+        elif rows:
+            rule = "duplicate_key"
+        elif not r["__known_proj"]:
+            rule = "unknown_project"
+        else:
+            keys[proj] = [rows + 1, key_hours + (hours or 0)]
+            state["total"] += hours or 0
+    elif op == "set_hours":
+        if r["emp_id"] is None or proj is None or not rows:
+            rule = "not_found"
+        else:
+            new_key = rows * (hours or 0)
+            total = state["total"] - key_hours + new_key
+            if r["__cap"] is not None and total > r["__cap"]:
+                rule = "over_capacity"
+            else:
+                state["total"] = total
+                keys[proj] = [rows, new_key]
+    elif r["emp_id"] is not None and proj is not None:
+        state["total"] -= key_hours
+        keys[proj] = [0, 0]
+    code = None if rule is None else (-20105 if rule == "not_found" else -20999)
+    return {"seq": r["seq"], "emp_id": r["emp_id"], "proj_id": proj, "accepted": rule is None, "rule": rule, "code": code}
+
+
+def apply_assignment_feed(db: Db) -> Outcome:
+    """Assignment inserts, hour updates and deletes interleaved in ``seq`` order, one fold per employee.
+
+    Inserts use the insert rule chain, updates the update chain (not found -20105, over capacity
+    -20999); deletes remove every row of their key and are always accepted.
+    """
+    c = _capacity_inputs(db, ["insert", "set_hours", "delete"])
+    v = fold_by_key(c, ["emp_id"], ["seq"], _assignment_feed_step, _FOLD_OUT)
+    v = v.join(c.select("seq", "op"), "seq").select("seq", "op", "emp_id", "proj_id", "accepted", "rule", "code")
+    ok = v.where(F.col("accepted")).join(c.select("seq", "hours"), "seq")
+    key = ["emp_id", "proj_id"]
+    last = ok.where(F.col("op") != "insert").groupBy(*key).agg(F.max(F.struct("seq", "op", "hours")).alias("__last"))
+    stored = db["assignment"].withColumn("__at", F.lit(None).cast("long"))
+    added = ok.where(F.col("op") == "insert").select(*key, "hours", F.col("seq").alias("__at"))
+    rows = stored.unionByName(added).join(last, key, "left")
+    after_last = F.col("__last").isNull() | (F.col("__at").isNotNull() & (F.col("__at") > F.col("__last.seq")))
+    gone = ~after_last & (F.col("__last.op") == "delete")
+    hours = F.when(after_last, F.col("hours")).otherwise(F.col("__last.hours"))
+    assignment = rows.where(~gone).select("emp_id", "proj_id", hours.alias("hours"))
+    return Outcome(v, {"assignment": assignment})

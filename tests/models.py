@@ -453,3 +453,85 @@ def employee_feed(t, threshold=5000):
                 asg = [a for a in asg if a["emp_id"] != x]
         out.append((c["seq"], op, x, rule is None, rule))
     return out, emp, asg, alerts
+
+
+def assignment_feed(t):
+    caps, known = _caps(t)
+    projects = {p["proj_id"] for p in t["project"]}
+    asg = [dict(r) for r in t["assignment"]]
+    out = []
+    for c in calls(t["assignment_change"], {"insert", "set_hours", "delete"}):
+        e, p, h, op = c["emp_id"], c["proj_id"], c["hours"], c["op"]
+        mine = [a for a in asg if e is not None and a["emp_id"] == e]
+        total = sum(a["hours"] or 0 for a in mine)
+        rows = [a for a in mine if p is not None and a["proj_id"] == p]
+        rule = None
+        if op == "insert":
+            if e is None or e not in known:
+                rule = "unknown_employee"
+            elif h is not None and caps.get(e) is not None and total + h > caps[e]:
+                rule = "over_capacity"
+            elif p is None:
+                rule = "null_key"
+            elif rows:
+                rule = "duplicate_key"
+            elif p not in projects:
+                rule = "unknown_project"
+            else:
+                asg.append({"emp_id": e, "proj_id": p, "hours": h})
+        elif op == "set_hours":
+            if not rows:
+                rule = "not_found"
+            elif caps.get(e) is not None and total - sum(a["hours"] or 0 for a in rows) + len(rows) * (h or 0) > caps[e]:
+                rule = "over_capacity"
+            else:
+                for a in rows:
+                    a["hours"] = h
+        else:
+            asg = [a for a in asg if not (a["emp_id"] == e and a["proj_id"] == p)]
+        code = None if rule is None else (-20105 if rule == "not_found" else -20999)
+        out.append(verdict(c, rule, code, "emp_id", "proj_id"))
+    return out, asg
+
+
+def project_feed(t, limit=3):
+    proj = [dict(r) for r in t["project"]]
+    out = []
+    for c in calls(t["project_change"], {"insert", "set_lead", "delete"}):
+        lead, p = c["lead_id"], c["proj_id"]
+        rows = [r for r in proj if p is not None and r["proj_id"] == p]
+        bad = False
+        if c["op"] == "delete":
+            proj = [r for r in proj if not (p is not None and r["proj_id"] == p)]
+        else:
+            moved = 1 if c["op"] == "insert" else sum(1 for r in rows if r["lead_id"] != lead)
+            bad = lead is not None and sum(1 for r in proj if r["lead_id"] == lead) + moved > limit
+            if not bad and c["op"] == "insert":
+                proj.append({"proj_id": p, "proj_name": c["proj_name"], "lead_id": lead})
+            elif not bad:
+                for r in rows:
+                    r["lead_id"] = lead
+        out.append((c["seq"], c["op"], p, lead, not bad, "lead_limit" if bad else None, -20008 if bad else None))
+    return out, proj
+
+
+def involvement_feed(t, limit=3):
+    inv = [dict(r) for r in t["involvement"]]
+    out = []
+    for c in calls(t["involvement_change"], {"insert", "move", "delete"}):
+        d, p = c["dept_id"], c["proj_id"]
+        rows = [i for i in inv if d is not None and i["dept_id"] == d and i["proj_id"] == p]
+        bad = False
+        if c["op"] == "delete":
+            inv = [i for i in inv if not (d is not None and i["dept_id"] == d and i["proj_id"] == p)]
+        else:
+            target = d if c["op"] == "insert" else c["new_dept_id"]
+            moved = 1 if c["op"] == "insert" else sum(1 for i in rows if i["dept_id"] != target)
+            bad = target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > limit
+            if not bad and c["op"] == "insert":
+                inv.append({"dept_id": d, "proj_id": p})
+            elif not bad:
+                for i in rows:
+                    i["dept_id"] = target
+        out.append((c["seq"], c["op"], d, p, not bad, "department_limit" if bad else None, -20009 if bad else None))
+    return out, inv
