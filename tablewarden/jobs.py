@@ -239,7 +239,7 @@ def set_assignment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_assignment_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    offenders, _, _ = ordered.guard_assignment_update(load_db(spark, data_dir, ["assignment_change", "assignment", "employee"]))
+    offenders, _ = ordered.guard_assignment_update(load_db(spark, data_dir, ["assignment_change", "assignment", "employee"]))
     return offenders
 
 

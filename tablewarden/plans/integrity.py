@@ -15,7 +15,7 @@ from tablewarden.functions.columns import fails
 from tablewarden.operators.constraints import check_delete_restrict, null_key_part, too_large
 from tablewarden.operators.relational import lookup_one
 from tablewarden.sources.feeds import calls
-from tablewarden.sources.schemas import FEEDS, FOREIGN_KEYS, KNOWN_OPS, PRIMARY_KEYS, TABLES, TARGET_KEYS
+from tablewarden.sources.schemas import FEEDS, FOREIGN_KEYS, KNOWN_OPS, PRIMARY_KEYS, TARGET_KEYS
 
 Db = Mapping[str, DataFrame]
 

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from tablewarden.functions.columns import fails, with_verdict
+from tablewarden.functions.columns import with_verdict
 from tablewarden.operators.ordered import fold_by_key
 from tablewarden.plans.outcome import Outcome
-from tablewarden.plans.reports import EMPLOYEE_COLUMNS
 from tablewarden.sources.feeds import calls
 
 Db = Mapping[str, DataFrame]
@@ -39,7 +38,7 @@ def _stored_hours(assignment: DataFrame) -> DataFrame:
     return assignment.where(F.col("hours").isNotNull()).groupBy("emp_id").agg(F.sum("hours").alias("__assigned"))
 
 
-def _last_accepted(verdicts: DataFrame, key: list[str], value: str) -> DataFrame:
+def last_accepted(verdicts: DataFrame, key: list[str], value: str) -> DataFrame:
     """Per key: the value of the accepted call with the highest ``seq`` (NULL values included)."""
     return (
         verdicts.where(F.col("accepted"))
@@ -49,7 +48,7 @@ def _last_accepted(verdicts: DataFrame, key: list[str], value: str) -> DataFrame
     )
 
 
-def _set_column(table: DataFrame, changes: DataFrame, key: list[str], col: str) -> DataFrame:
+def set_column(table: DataFrame, changes: DataFrame, key: list[str], col: str) -> DataFrame:
     """Replace ``col`` on every row whose key has a change in ``changes`` (``key`` + ``__new_<col>``)."""
     flagged = changes.withColumn("__hit", F.lit(True))
     out = table.join(flagged, key, "left")
@@ -80,7 +79,7 @@ def guard_salary_decrease(db: Db) -> Outcome:
     c = c.join(_employee_state(db["employee"]), "emp_id", "left")
     c = _monotonic(c, "salary", "__max_salary", ">")
     v = with_verdict(c, [("salary_decrease", -20001, F.col("__known") & (F.col("__state") > F.col("salary")))])
-    employee = _set_column(db["employee"], _last_accepted(v.where(F.col("__known")), ["emp_id"], "salary"), ["emp_id"], "salary")
+    employee = set_column(db["employee"], last_accepted(v.where(F.col("__known")), ["emp_id"], "salary"), ["emp_id"], "salary")
     return Outcome(v.select(*VERDICT), {"employee": employee})
 
 
@@ -90,8 +89,8 @@ def guard_hours_increase(db: Db) -> Outcome:
     c = c.join(_employee_state(db["employee"]), "emp_id", "left")
     c = _monotonic(c, "weekly_hours", "__cap", "<")
     v = with_verdict(c, [("hours_increase", -20002, F.col("__known") & (F.col("__state") < F.col("weekly_hours")))])
-    changes = _last_accepted(v.where(F.col("__known")), ["emp_id"], "weekly_hours")
-    return Outcome(v.select(*VERDICT), {"employee": _set_column(db["employee"], changes, ["emp_id"], "weekly_hours")})
+    changes = last_accepted(v.where(F.col("__known")), ["emp_id"], "weekly_hours")
+    return Outcome(v.select(*VERDICT), {"employee": set_column(db["employee"], changes, ["emp_id"], "weekly_hours")})
 
 
 def set_weekly_hours(db: Db) -> Outcome:
@@ -111,8 +110,8 @@ def set_weekly_hours(db: Db) -> Outcome:
     live = _monotonic(c.where(F.col("accepted")), "weekly_hours", "__cap", "<")
     live = with_verdict(live, [("hours_increase", -20102, F.col("__state") < F.col("weekly_hours"))])
     v = c.where(~F.col("accepted")).select(*VERDICT).unionByName(live.select(*VERDICT))
-    changes = _last_accepted(v.join(c.select("seq", "weekly_hours"), "seq"), ["emp_id"], "weekly_hours")
-    return Outcome(v, {"employee": _set_column(db["employee"], changes, ["emp_id"], "weekly_hours")})
+    changes = last_accepted(v.join(c.select("seq", "weekly_hours"), "seq"), ["emp_id"], "weekly_hours")
+    return Outcome(v, {"employee": set_column(db["employee"], changes, ["emp_id"], "weekly_hours")})
 
 
 # --------------------------------------------------------------------------- capacity folds
@@ -228,29 +227,29 @@ def set_assignment_hours(db: Db) -> Outcome:
     c = _capacity_inputs({k: v for k, v in db.items() if k != "project"}, ["set_hours"])
     v = fold_by_key(c, ["emp_id"], ["seq"], _hours_update_step, _FOLD_OUT)
     accepted = v.join(calls(db["assignment_change"], ["set_hours"]).select("seq", "hours"), "seq")
-    changes = _last_accepted(accepted, ["emp_id", "proj_id"], "hours")
-    return Outcome(v, {"assignment": _set_column(db["assignment"], changes, ["emp_id", "proj_id"], "hours")})
+    changes = last_accepted(accepted, ["emp_id", "proj_id"], "hours")
+    return Outcome(v, {"assignment": set_column(db["assignment"], changes, ["emp_id", "proj_id"], "hours")})
 
 
-def guard_assignment_update(db: Db) -> tuple[DataFrame, dict[str, DataFrame], int | None]:
+def guard_assignment_update(db: Db) -> tuple[DataFrame, dict[str, DataFrame]]:
     """All hours updates applied as one statement (last call per key wins), then each touched
     employee's total is checked against their weekly hours.
 
-    Returns ``(offending employees, tables, None)``; ``statement_code`` turns the offenders into the
-    statement's verdict: any offender fails the whole statement with -20006, and then the stored
-    assignment table is kept.
+    Returns ``(offending employees, tables)`` where ``tables`` holds the updated ``assignment`` and the
+    stored one as ``assignment_before``; ``statement_code`` turns the offenders into the statement's
+    verdict: any offender fails the whole statement with -20006, and then the stored table is kept.
     """
     c = calls(db["assignment_change"], ["set_hours"]).select("seq", "emp_id", "proj_id", "hours")
     keys = db["assignment"].select("emp_id", "proj_id").distinct()
     live = c.join(keys, ["emp_id", "proj_id"], "left_semi").withColumn("accepted", F.lit(True))
-    changes = _last_accepted(live, ["emp_id", "proj_id"], "hours")
-    after = _set_column(db["assignment"], changes, ["emp_id", "proj_id"], "hours")
+    changes = last_accepted(live, ["emp_id", "proj_id"], "hours")
+    after = set_column(db["assignment"], changes, ["emp_id", "proj_id"], "hours")
     touched = changes.select("emp_id").distinct()
     totals = after.join(touched, "emp_id", "left_semi").groupBy("emp_id").agg(F.sum("hours").cast("bigint").alias("total_hours"))
     caps = db["employee"].where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(F.min("weekly_hours").alias("weekly_hours"))
     offenders = totals.join(caps, "emp_id").where(F.col("total_hours") > F.col("weekly_hours"))
     offenders = offenders.select("emp_id", "total_hours", "weekly_hours")
-    return offenders, {"assignment": after, "assignment_before": db["assignment"]}, None
+    return offenders, {"assignment": after, "assignment_before": db["assignment"]}
 
 
 def statement_code(offenders: DataFrame) -> int | None:

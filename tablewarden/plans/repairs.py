@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.columns import fails
 from tablewarden.operators.constraints import check_primary_key
 from tablewarden.operators.relational import not_in_flags
-from tablewarden.plans.reports import EMPLOYEE_COLUMNS, assigned_hours, underpaid_heads
+from tablewarden.plans.reports import assigned_hours, underpaid_heads
 
 Db = Mapping[str, DataFrame]
 

@@ -30,11 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs write intermediate tables there to cut lineage, so that a lost executor costs
-    one round, not a recomputation from the raw tables.  The setting belongs to the cluster; a job
-    never picks a machine-local folder itself.
+    one round, not a recomputation from the raw tables; streams keep their checkpoints and outputs
+    there.  The setting belongs to the cluster.  Only a local-mode session (one machine, whose disk is
+    the shared disk) without the setting gets a fresh scratch folder; on a cluster a missing setting
+    is an error, never a machine-local fallback.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+        if not (spark.sparkContext.master or "").startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder")
+        path = tempfile.mkdtemp(prefix="tablewarden-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
