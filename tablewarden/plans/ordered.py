@@ -56,21 +56,63 @@ def set_column(table: DataFrame, changes: DataFrame, key: list[str], col: str) -
     return out.select(*[new.alias(c) if c == col else F.col(c) for c in table.columns])
 
 
-def _monotonic(c: DataFrame, value: str, state: str, worse: str) -> DataFrame:
+def _monotonic(c: DataFrame, value: str, state: str, worse: str, blocks: int = 256) -> DataFrame:
     """Running state of a per-employee monotonic column over the calls in ``seq`` order.
 
     The state before a call is the best of the stored state and the earlier calls' values, counted
     from the last call that set the value to NULL (after which every row is NULL).  Rejected calls
-    never move the state, because they are on the wrong side of it, so no verdict is needed to
-    compute it: one pass of two windows is exact.
+    never move the state, because they are on the wrong side of it, so no verdict is needed: the state
+    is a running maximum (or minimum) with resets, which is associative.
+
+    That makes a two-level scan possible, so one employee's calls never have to sit in one task: calls
+    are cut into ``blocks`` contiguous ``seq`` ranges; a window inside each (employee, block) gives the
+    in-block state; a window over each employee's block summaries (at most ``blocks`` rows) gives the
+    state entering each block; the two combine exactly.
     """
-    before = Window.partitionBy("emp_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("__resets", F.coalesce(F.sum(F.col(value).isNull().cast("int")).over(before), F.lit(0)))
-    in_run = Window.partitionBy("emp_id", "__resets").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     agg = F.max if worse == ">" else F.min
     pick = F.greatest if worse == ">" else F.least
-    prev = agg(value).over(in_run)
-    return c.withColumn("__state", F.when(F.col("__resets") == 0, pick(F.col(state), prev)).otherwise(prev))
+    dtype = c.schema[value].dataType
+    unnamed = c.where(F.col("emp_id").isNull()).withColumn("__state", F.lit(None).cast(dtype))
+    c = c.where(F.col("emp_id").isNotNull())
+    lo, hi = c.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return unnamed
+    span = float(hi - lo + 1)
+    c = c.withColumn("__block", F.floor((F.col("seq") - F.lit(lo)).cast("double") * blocks / span).cast("long"))
+    key = ["emp_id", "__block"]
+    before = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    c = c.withColumn("__resets", F.coalesce(F.sum(F.col(value).isNull().cast("int")).over(before), F.lit(0)))
+    in_run = Window.partitionBy(*key, "__resets").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    c = c.withColumn("__prev", agg(value).over(in_run))
+
+    last_reset = c.groupBy(*key).agg(
+        F.max(F.when(F.col(value).isNull(), F.col("seq"))).alias("__last_reset"), agg(value).alias("__all")
+    )
+    tail = (
+        c.join(last_reset.where(F.col("__last_reset").isNotNull()), key)
+        .where(F.col("seq") > F.col("__last_reset"))
+        .groupBy(*key).agg(agg(value).alias("__after"))
+    )
+    summary = last_reset.join(tail, key, "left").withColumn(
+        "__contrib", F.when(F.col("__last_reset").isNotNull(), F.col("__after")).otherwise(F.col("__all"))
+    )
+    by_block = Window.partitionBy("emp_id").orderBy("__block")
+    summary = summary.withColumn(
+        "__group", F.sum(F.col("__last_reset").isNotNull().cast("int")).over(by_block.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    in_group = Window.partitionBy("emp_id", "__group").orderBy("__block").rowsBetween(Window.unboundedPreceding, 0)
+    summary = summary.withColumn("__through", agg("__contrib").over(in_group))
+    summary = summary.select(
+        *key,
+        F.lag("__through").over(by_block).alias("__enter_run"),
+        F.lag("__group").over(by_block).alias("__enter_group"),
+    )
+    c = c.join(summary, key)
+    entering = F.when(
+        F.col("__enter_group").isNull() | (F.col("__enter_group") == 0), pick(F.col(state), F.col("__enter_run"))
+    ).otherwise(F.col("__enter_run"))
+    c = c.withColumn("__state", F.when(F.col("__resets") == 0, pick(entering, F.col("__prev"))).otherwise(F.col("__prev")))
+    return c.unionByName(unnamed, allowMissingColumns=True)
 
 
 def guard_salary_decrease(db: Db) -> Outcome:
