@@ -328,3 +328,9 @@ def apply_project_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_involvement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per involvement call, inserts, moves and deletes interleaved in seq order."""
     return limits.apply_involvement_feed(load_db(spark, data_dir, ["involvement_change", "involvement"])).verdicts
+
+
+def apply_staff_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per employee or assignment call, both feeds interleaved in seq order."""
+    names = ["employee_change", "assignment_change", "employee", "department", "project", "assignment"]
+    return employee_feed.apply_staff_feeds(load_db(spark, data_dir, names)).verdicts

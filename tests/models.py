@@ -367,7 +367,7 @@ def reassign_excess(t, limit=3):
     return out
 
 
-def employee_feed(t, threshold=5000):
+def employee_feed(t, threshold=5000, with_assignments=False):
     emp = [dict(r) for r in t["employee"]]
     heads = _heads(t)
     leads = {p["lead_id"] for p in t["project"] if p["lead_id"] is not None}
@@ -391,10 +391,47 @@ def employee_feed(t, threshold=5000):
                     return True
         return False
 
+    projects = {p["proj_id"] for p in t["project"]}
+    todo = calls(t["employee_change"], {"create", "set_salary", "set_weekly_hours", "delete"})
+    if with_assignments:
+        todo = sorted(todo + [{**c, "op": "a_" + c["op"]} for c in calls(t["assignment_change"], {"insert", "set_hours", "delete"})],
+                      key=lambda c: c["seq"])
     out, alerts = [], []
-    for c in calls(t["employee_change"], {"create", "set_salary", "set_weekly_hours", "delete"}):
+    for c in todo:
         x, op, rule = c["emp_id"], c["op"], None
         rows = rows_of(x)
+        if op.startswith("a_"):
+            p, h = c["proj_id"], c["hours"]
+            caps = [r["weekly_hours"] for r in rows if r["weekly_hours"] is not None]
+            cap = min(caps) if caps else None
+            mine = [a for a in asg if x is not None and a["emp_id"] == x]
+            total = sum(a["hours"] or 0 for a in mine)
+            keyed = [a for a in mine if p is not None and a["proj_id"] == p]
+            if op == "a_insert":
+                if not rows:
+                    rule = "unknown_employee"
+                elif h is not None and cap is not None and total + h > cap:
+                    rule = "over_capacity"
+                elif p is None:
+                    rule = "null_key"
+                elif keyed:
+                    rule = "duplicate_key"
+                elif p not in projects:
+                    rule = "unknown_project"
+                else:
+                    asg.append({"emp_id": x, "proj_id": p, "hours": h})
+            elif op == "a_set_hours":
+                if not keyed:
+                    rule = "not_found"
+                elif cap is not None and total - sum(a["hours"] or 0 for a in keyed) + len(keyed) * (h or 0) > cap:
+                    rule = "over_capacity"
+                else:
+                    for a in keyed:
+                        a["hours"] = h
+            elif x is not None and p is not None:
+                asg = [a for a in asg if not (a["emp_id"] == x and a["proj_id"] == p)]
+            out.append((c["seq"], op[2:], x, rule is None, rule))
+            continue
         if op == "create":
             d, s, h = c["dept_id"], c["salary"], c["weekly_hours"]
             if big(x, 9) or big(d, 9) or big(h, 2) or big(s, 8):
