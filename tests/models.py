@@ -367,8 +367,10 @@ def reassign_excess(t, limit=3):
     return out
 
 
-def employee_feed(t, threshold=5000, with_assignments=False):
+def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False):
     emp = [dict(r) for r in t["employee"]]
+    proj = [dict(r) for r in t["project"]]
+    inv = [dict(r) for r in t["involvement"]]
     heads = _heads(t)
     leads = {p["lead_id"] for p in t["project"] if p["lead_id"] is not None}
     depts = {d["dept_id"] for d in t["department"]}
@@ -391,14 +393,55 @@ def employee_feed(t, threshold=5000, with_assignments=False):
                     return True
         return False
 
-    projects = {p["proj_id"] for p in t["project"]}
     todo = calls(t["employee_change"], {"create", "set_salary", "set_weekly_hours", "delete"})
     if with_assignments:
         todo = sorted(todo + [{**c, "op": "a_" + c["op"]} for c in calls(t["assignment_change"], {"insert", "set_hours", "delete"})],
                       key=lambda c: c["seq"])
+    if with_projects:
+        todo = sorted(todo + [{**c, "op": "p_" + c["op"]} for c in calls(t["project_change"], {"insert", "set_lead", "delete"})]
+                      + [{**c, "op": "i_" + c["op"]} for c in calls(t["involvement_change"], {"insert", "move", "delete"})],
+                      key=lambda c: c["seq"])
     out, alerts = [], []
     for c in todo:
-        x, op, rule = c["emp_id"], c["op"], None
+        x, op, rule = c["emp_id"] if "emp_id" in c else None, c["op"], None
+        if op.startswith("p_"):
+            p, lead = c["proj_id"], c["lead_id"]
+            mine = [r for r in proj if p is not None and r["proj_id"] == p]
+            if op == "p_delete":
+                proj = [r for r in proj if r not in mine]
+                if p is not None:
+                    asg = [a for a in asg if a["proj_id"] != p]
+                    inv = [i for i in inv if i["proj_id"] != p]
+            else:
+                moved = 1 if op == "p_insert" else sum(1 for r in mine if r["lead_id"] != lead)
+                if lead is not None and sum(1 for r in proj if r["lead_id"] == lead) + moved > 3:
+                    rule = "lead_limit"
+                elif op == "p_insert":
+                    proj.append({"proj_id": p, "proj_name": c["proj_name"], "lead_id": lead})
+                else:
+                    for r in mine:
+                        r["lead_id"] = lead
+            out.append((c["seq"], op[2:], None, rule is None, rule))
+            continue
+        if op.startswith("i_"):
+            d, p = c["dept_id"], c["proj_id"]
+            mine = [i for i in inv if d is not None and i["dept_id"] == d and i["proj_id"] == p]
+            if op == "i_delete":
+                inv = [i for i in inv if i not in mine]
+            else:
+                target = d if op == "i_insert" else c["new_dept_id"]
+                moved = 1 if op == "i_insert" else sum(1 for i in mine if i["dept_id"] != target)
+                if target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > 3:
+                    rule = "department_limit"
+                elif op == "i_insert":
+                    inv.append({"dept_id": d, "proj_id": p})
+                else:
+                    for i in mine:
+                        i["dept_id"] = target
+            out.append((c["seq"], op[2:], None, rule is None, rule))
+            continue
+        projects = {r["proj_id"] for r in proj}
+        leads = {r["lead_id"] for r in proj if r["lead_id"] is not None}
         rows = rows_of(x)
         if op.startswith("a_"):
             p, h = c["proj_id"], c["hours"]
@@ -489,6 +532,8 @@ def employee_feed(t, threshold=5000, with_assignments=False):
                 emp = [e for e in emp if e["emp_id"] != x]
                 asg = [a for a in asg if a["emp_id"] != x]
         out.append((c["seq"], op, x, rule is None, rule))
+    if with_projects:
+        return out, emp, asg, alerts, proj, inv
     return out, emp, asg, alerts
 
 
