@@ -17,7 +17,6 @@ Three exact strategies, cheapest first:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-import uuid
 from typing import Any
 
 from pyspark import StorageLevel
