@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,15 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Iterative jobs write intermediate tables there to cut lineage, so that a lost executor costs
     one round, not a recomputation from the raw tables; streams keep their checkpoints and outputs
-    there.  The setting belongs to the cluster.  Only a local-mode session (one machine, whose disk is
-    the shared disk) without the setting gets a fresh scratch folder; on a cluster a missing setting
-    is an error, never a machine-local fallback.
+    there.  The setting belongs to the cluster.  A local-mode session without it uses a fresh folder
+    below ``spark.sql.warehouse.dir``; on a cluster a missing setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not (spark.sparkContext.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder")
-        path = tempfile.mkdtemp(prefix="tablewarden-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch/{uuid.uuid4().hex}"
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
