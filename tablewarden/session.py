@@ -34,12 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     there.  The setting belongs to the cluster.  A local-mode session without it uses a fresh folder
     below ``spark.sql.warehouse.dir``; on a cluster a missing setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not (spark.sparkContext.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder")
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch/{uuid.uuid4().hex}"
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
