@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import decontaminate, mixing, tokens
+from tablewarden.llm import decontaminate, language, mixing, quality, secrets, tokens
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import table_path
 
@@ -28,6 +28,13 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is low-quality or toxic, and whether a corpus should reject it."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    scored = quality.score_documents(docs, _read(spark, data_dir, "labels"))
+    return scored.select("doc_id", "p_text", "site_rate", "p_reject", (F.col("p_reject") > 0.5).alias("rejected"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark passages, and how much of them."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
@@ -49,3 +56,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text as token ids in binary record files, read back from them."""
     return tokens.encode_and_read_back(_read(spark, data_dir, "documents"), shared_dir(spark), tokenizer_file())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network that never saw the held-out quarter of them."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    net = language.train_language_model(docs.where(~held_out))
+    found = language.identify_language(docs.select("doc_id", "text"), net)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("prediction.lang").alias("lang_pred"), "prediction.score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold credentials, by a ledger that starts empty."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.secret_findings(docs, secrets.scan_unseen(docs))
+    base = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long")
+    spans = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in base],
+        _sha256(spans(F.filter("findings", lambda f: f.kind.isin(*base)))).alias("base_sha256"), spans("findings").alias("spans"),
+    )

@@ -17,6 +17,8 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
-from tablewarden.llm.words import SPACED, word_batches
+from tablewarden.llm.words import SPACED, Words, word_batches
 
 PAYLOAD = "<BBq"
 INDEX = "part int, file string, position long, length long, doc_id long, n_tokens long, tokens_before long"
@@ -43,12 +46,10 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     Such a tokenizer never joins pieces across white space, so a text's ids are its words' ids in
-    order.  Up to ``remember`` words are kept between batches.
+    order.  About ``remember`` words are kept between batches (some 30 bytes each).
     """
 
-    def __init__(self, path: str, remember: int = 200_000) -> None:
-        from tokenizers import Tokenizer
-
+    def __init__(self, path: str, remember: int = 2_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember = remember
@@ -56,36 +57,49 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, self.width)
-        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for one in ids for x in one), self.width, int(count.sum()))
-        start = len(self.ids) + np.cumsum(count) - count
-        order = np.argsort(np.concatenate([self.hashes, hashes]), kind="stable")
-        self.hashes = np.concatenate([self.hashes, hashes])[order]
-        self.start = np.concatenate([self.start, start])[order]
-        self.count = np.concatenate([self.count, count])[order]
-        self.ids = np.concatenate([self.ids, flat])
+        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, hashes: np.ndarray, words: Words, at: np.ndarray, step: int = 10_000) -> None:
+        """Encode the words at the positions ``at``, ``step`` at a time."""
+        counts, flat = [], [self.ids]
+        for lo in range(0, len(at), step):
+            some = [words.word(i).decode() for i in at[lo : lo + step]]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, ids), np.int32, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), self.width, int(counts[-1].sum())))
+        count = np.concatenate(counts)
+        start = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.start, self.count = np.insert(self.start, place, start), np.insert(self.count, place, count)
+        self.ids = np.concatenate(flat)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for NULL."""
-        for _, _, words in word_batches(texts, SPACED):
+        for _, _, words in word_batches(texts, SPACED, 4 << 20):
             distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.hashes) > self.remember:
                 self.forget()
-            new = ~np.isin(distinct, self.hashes, assume_unique=True)
+            place = np.searchsorted(self.hashes, distinct)
+            new = np.append(self.hashes, np.uint64(0))[place] != distinct
+            new |= place == len(self.hashes)
             if new.any():
-                self._learn(distinct[new], [words.word(i).decode() for i in example[new]])
-            place = np.searchsorted(self.hashes, distinct)[which]
+                self.learn(distinct[new], words, example[new])
+                place = np.searchsorted(self.hashes, distinct)
+            place = place[which]
             count = self.count[place]
-            ends = np.concatenate([[0], np.cumsum(count)])
+            ends = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
             ids = self.ids[np.repeat(self.start[place] - ends[:-1], count) + np.arange(ends[-1])]
             edges = ends[words.first]
             yield from (ids[a:b] for a, b in zip(edges, edges[1:]))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = 1) -> None:
     """Encode every text and write the records in ascending ``doc_id`` order.
 
@@ -101,7 +115,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
         part, name = context.partitionId(), f"part-{context.partitionId():05d}.bin"
         store, root = fs.FileSystem.from_uri(folder)
         draft = f"{root}/.{name}.{context.taskAttemptId()}"
-        encoder, last = WordEncoder(tokenizer), [] if end_id is None else [end_id]
+        encoder, last = shared_encoder(tokenizer), [] if end_id is None else [end_id]
         position = before = 0
         out = None
         for batch in batches:
