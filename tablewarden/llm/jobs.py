@@ -6,11 +6,12 @@ They run the operators with production parameters and turn their results into co
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import decontaminate, language, mixing, quality, secrets, tokens
+from tablewarden.llm import decontaminate, language, mixing, near_duplicates, neighbours, quality, secrets, tokens, warc
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import table_path
 
@@ -78,3 +79,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in base],
         _sha256(spans(F.filter("findings", lambda f: f.kind.isin(*base)))).alias("base_sha256"), spans("findings").alias("spans"),
     )
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and how many other texts it is linked to."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a WARC record, read back from the archives."""
+    folder = f"{shared_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_read(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    digest = F.when(F.col("type") == "revisit", F.col("digest")).otherwise(F.sha2("payload", 256))
+    return records.select("page_id", "payload_bytes", digest.alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = _read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

@@ -115,10 +115,13 @@ def train_language_model(
     It learns from ``per_language`` texts of each language, chosen by hash, and from at most ``sample_chars``
     characters of each.  Only this sample reaches the driver.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"), "text")
+    by_hash = Window.partitionBy("lang").orderBy("key", "text")
+    labelled = labelled.where("lang IS NOT NULL AND text != ''")
+    # keep about 8 times the sample before anything is shuffled, however large the languages are
+    one_in = labelled.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (8 * per_language))).alias("one_in"))
     sample = (
-        labelled.where("lang IS NOT NULL AND text != ''").select("lang", F.substring("text", 1, sample_chars).alias("text"))
-        .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_language)
+        labelled.join(one_in, "lang").withColumn("key", F.xxhash64(F.lit(seed), "text")).where(F.pmod("key", "one_in") == 0)
+        .select("lang", "key", F.substring("text", 1, sample_chars).alias("text")).withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_language)
         .orderBy("lang", "nth").toArrow()
     )
     if not len(sample):
