@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import decontaminate, language, mixing, near_duplicates, neighbours, quality, secrets, tokens, warc
+from tablewarden.llm import decontaminate, language, mixing, near_duplicates, neighbours, quality, repeats, secrets, tokens, warc
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import table_path
 
@@ -100,3 +100,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = _read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without passages that begin earlier in the corpus."""
+    kept = repeats.remove_repeats(_read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))

@@ -67,6 +67,9 @@ def least_matches(threshold: float, tolerance: float, step: int = 16) -> list[tu
 
 def likely_pairs(rows: np.ndarray, left: np.ndarray, right: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
     """Which pairs survive when signatures are compared part by part."""
+    if len(left) > 1 << 18:  # bounds the temporary arrays
+        parts = range(0, len(left), 1 << 18)
+        return np.concatenate([lo + likely_pairs(rows, left[lo : lo + (1 << 18)], right[lo : lo + (1 << 18)], bounds) for lo in parts])
     alive, matches, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
     for n, least in bounds:
         matches = matches + (rows[left[alive], done:n] == rows[right[alive], done:n]).sum(1)
@@ -113,10 +116,12 @@ def compare_in_blocks(members: DataFrame, columns: Sequence[str], compare: Calla
             if len(nodes) < 2:
                 return []
             blocks = unit["own"].to_numpy()[first]
-            left, right = np.triu_indices(len(nodes), 1)
-            if unit["lo"][0].as_py() != unit["hi"][0].as_py():
-                cross = blocks[left] != blocks[right]
-                left, right = left[cross], right[cross]
+            if unit["lo"][0].as_py() == unit["hi"][0].as_py():
+                left, right = np.triu_indices(len(nodes), 1)
+            elif (blocks == blocks[0]).all():
+                return []
+            else:
+                left, right = (x.ravel() for x in np.meshgrid(*[np.flatnonzero(blocks == b) for b in np.unique(blocks)[[0, -1]]]))
             return compare(nodes, [unit[c].take(first) for c in columns], left, right)
 
         key, parts, rows = None, [], []
@@ -141,7 +146,7 @@ def compare_in_blocks(members: DataFrame, columns: Sequence[str], compare: Calla
     return units.repartition("grp", "lo", "hi").sortWithinPartitions("grp", "lo", "hi").mapInArrow(run, schema)
 
 
-def likely_links(nodes: DataFrame, threshold: float, tolerance: float, block: int = 512) -> DataFrame:
+def likely_links(nodes: DataFrame, threshold: float, tolerance: float, block: int = 1024) -> DataFrame:
     """Edges that connect all pairs of ``nodes`` (``node``, ``signature``) that may be similar enough.
 
     Texts that agree in a band of their signatures are candidates: at a similarity of 0.8 a pair misses all
