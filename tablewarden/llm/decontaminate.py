@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.llm.batches import small_batches
 from tablewarden.llm.words import PLAIN, Words, word_batches
 from tablewarden.operators.ordered import lineage_cut
 
@@ -116,6 +117,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 13, broad
     ``spans`` are word positions (end exclusive) of merged hit runs, in order.  A NULL or empty text has no
     words and no hits.  Items without an id mark words as hit but aren't listed; repeated items count once.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     windows = lineage_cut(item_windows(benchmark, n))
     blocks = max(1, -(-windows.count() // broadcast_windows))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewarden.llm.batches import small_batches
 from tablewarden.llm.words import utf8
 
 PREDICTION = "struct<lang:string, score:double>"
@@ -141,6 +142,7 @@ def identify_language(docs: DataFrame, net: ByteConvNet | None, step: int = 256)
     time, and a text's language is that of its mean scores, weighted by the bytes in each window.  NULL
     texts and texts without any letter are ``und`` with score 0, and so are all texts if ``net`` is ``None``.
     """
+    small_batches(docs)
     model = docs.sparkSession.sparkContext.broadcast(net)
 
     @F.arrow_udf(PREDICTION)

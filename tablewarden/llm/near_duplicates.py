@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.llm.batches import small_batches
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.words import PLAIN, Words, word_batches
 from tablewarden.operators.ordered import lineage_cut
@@ -217,6 +218,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, n: int = 5,
     none), ``n_links`` (other texts linked to this one), ``n_copies`` (documents with this text), and for the document
     that stands for the class ``keep_id`` and ``keep_rows`` (how many rows repeat it).  Texts without words aren't listed.
     """
+    small_batches(docs)
 
     @F.arrow_udf("binary")
     def sign(texts: pa.Array) -> pa.Array:

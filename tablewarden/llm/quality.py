@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.llm.batches import small_batches
 from tablewarden.llm.words import PLAIN, word_batches
 from tablewarden.operators.ordered import lineage_cut
 
@@ -106,7 +107,7 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> TextClassifier | None:
+def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> TextClassifier | None:
     """Fit the text classifier on ``sample`` labelled documents, chosen by hash; ``None`` without any.
 
     Rows with a NULL id or label are left out, and of repeated ids one counts.  Only the features of the
@@ -179,7 +180,7 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("source", "lang"), sample: int = 12_000) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("source", "lang"), sample: int = 8_000) -> DataFrame:
     """``docs`` with ``p_text``, ``site_rate`` and ``p_reject``.
 
     ``p_text`` is what the text says.  ``site_rate`` is the rate of bad documents at the document's host and
@@ -187,6 +188,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] =
     site against those of all documents.  Without labels nothing speaks against any document, and all are
     0.  NULL text is an empty text.  Columns of ``docs`` with these names are replaced.
     """
+    small_batches(docs)
     docs = docs.drop("p_text", "site_rate", "p_reject")
     model = train_classifier(docs, labels, sample)
     if model is None:

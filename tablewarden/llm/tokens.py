@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tablewarden.llm.batches import small_batches
 from tablewarden.llm.words import SPACED, Words, word_batches
 
 PAYLOAD = "<BBq"
@@ -136,6 +137,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
             out.close()
             store.move(draft, f"{root}/{name}")
 
+    small_batches(docs)
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
     (
         docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
