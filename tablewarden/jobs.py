@@ -6,10 +6,13 @@ build plans; nothing runs until the caller collects or writes the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.plans import employee_feed, guards, integrity, limits, merges, operations, ordered, reassign, repairs, reports
-from tablewarden.sources.tables import load_db
+from tablewarden.session import shared_dir
+from tablewarden.sources.tables import load_db, read_version, write_table
 
 
 def overloaded_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,9 +292,13 @@ def publish_if_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staffing_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs every repair in order and reports, per table, how many rows the new version changed."""
+    """Runs every repair in order, writes the new table versions to a folder of their own below the shared
+    one, and reports, per table, how many rows each version changed."""
     db = load_db(spark, data_dir, ALL_TABLES)
-    return repairs.repair_summary(db, repairs.staffing_repair_run(db))
+    folder = f"{shared_dir(spark).rstrip('/')}/staffing-repair-{uuid.uuid4().hex}"
+    for name, table in repairs.staffing_repair_run(db).items():
+        write_table(table, folder, name, "repaired")
+    return repairs.repair_summary(db, {name: read_version(spark, folder, name, "repaired") for name in ALL_TABLES})
 
 
 def reassign_excess_projects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,6 @@ def converge(
     round_fn: Callable[[DataFrame], DataFrame],
     key: str = "seq",
     flag: str = "accepted",
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Iterate ``round_fn`` from ``initial`` until the ``flag`` of every ``key`` stops changing.
 
@@ -113,7 +112,7 @@ def converge(
     value brought back to the driver.
     """
     guess = lineage_cut(initial)
-    for _ in range(max_rounds):
+    while True:
         nxt = lineage_cut(round_fn(guess.select(key, flag)))
         changed = (
             nxt.select(key, F.col(flag).alias("__new"))
@@ -125,7 +124,6 @@ def converge(
         guess = nxt
         if changed == 0:
             return guess
-    raise RuntimeError("ordered verdicts did not settle")
 
 
 def contiguous_rank(df: DataFrame, order: Sequence[str], name: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -178,12 +178,12 @@ LEFT JOIN (SELECT emp_id, SUM(hours) AS t FROM assignment GROUP BY emp_id) s ON
 def _lead_tops(db: Db):
     """The best salary among project leads, a lead holding it, and the best salary of any other lead.
 
-    A single global aggregate (partial maxima on every partition): the driver receives three values.
+    The two best-paid leads are found by a top-2 on every partition: the driver receives two rows.
     """
     leads = db["project"].where(F.col("lead_id").isNotNull()).select(F.col("lead_id").alias("emp_id")).distinct()
-    lead_rows = db["employee"].join(leads, "emp_id", "left_semi").withColumn("__all", F.lit(1))
-    row = top_two(lead_rows, "__all", "emp_id", "salary").first()
-    return (None, None, None) if row is None else (row["m1"], row["k1"], row["m2"])
+    paid = db["employee"].where("salary IS NOT NULL").join(leads, "emp_id", "left_semi").groupBy("emp_id").agg(F.max("salary").alias("salary"))
+    best = paid.orderBy(F.desc("salary"), "emp_id").limit(2).collect()
+    return (best[0]["salary"], best[0]["emp_id"], best[1]["salary"] if best[1:] else None) if best else (None, None, None)
 
 
 def _headed_max(db: Db) -> DataFrame:

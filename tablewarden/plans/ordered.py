@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tablewarden.functions.columns import with_verdict
-from tablewarden.operators.ordered import fold_by_key
+from tablewarden.operators.ordered import fold_by_key, lineage_cut
 from tablewarden.plans.outcome import Outcome
 from tablewarden.sources.feeds import calls
 
@@ -273,13 +273,12 @@ def set_assignment_hours(db: Db) -> Outcome:
     return Outcome(v, {"assignment": set_column(db["assignment"], changes, ["emp_id", "proj_id"], "hours")})
 
 
-def guard_assignment_update(db: Db) -> tuple[DataFrame, dict[str, DataFrame]]:
+def guard_assignment_update(db: Db) -> tuple[DataFrame, DataFrame]:
     """All hours updates applied as one statement (last call per key wins), then each touched
     employee's total is checked against their weekly hours.
 
-    Returns ``(offending employees, tables)`` where ``tables`` holds the updated ``assignment`` and the
-    stored one as ``assignment_before``; ``statement_code`` turns the offenders into the statement's
-    verdict: any offender fails the whole statement with -20006, and then the stored table is kept.
+    Returns the offending employees and the table as the statement would leave it.  Any offender fails the
+    whole statement: ``update_assignments`` decides which table stays.
     """
     c = calls(db["assignment_change"], ["set_hours"]).select("seq", "emp_id", "proj_id", "hours")
     keys = db["assignment"].select("emp_id", "proj_id").distinct()
@@ -291,12 +290,20 @@ def guard_assignment_update(db: Db) -> tuple[DataFrame, dict[str, DataFrame]]:
     caps = db["employee"].where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(F.min("weekly_hours").alias("weekly_hours"))
     offenders = totals.join(caps, "emp_id").where(F.col("total_hours") > F.col("weekly_hours"))
     offenders = offenders.select("emp_id", "total_hours", "weekly_hours")
-    return offenders, {"assignment": after, "assignment_before": db["assignment"]}
+    return offenders, after
 
 
-def statement_code(offenders: DataFrame) -> int | None:
-    """-20006 when any touched employee ends above their weekly hours, else None."""
-    return -20006 if not offenders.isEmpty() else None
+def update_assignments(db: Db) -> tuple[int | None, DataFrame, DataFrame]:
+    """Apply all hours updates, or none: the code, the offending employees and the table that stays.
+
+    If any touched employee would end above their weekly hours, the code is -20006 and the stored table
+    stays as it is.
+    """
+    offenders, after = guard_assignment_update(db)
+    offenders = lineage_cut(offenders)
+    if offenders.isEmpty():
+        return None, offenders, after
+    return -20006, offenders, db["assignment"]
 
 
 def _assignment_feed_step(state: dict, r: dict):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import fails
 from tablewarden.operators.constraints import check_primary_key
+from tablewarden.operators.ordered import lineage_cut
 from tablewarden.operators.relational import not_in_flags
 from tablewarden.plans.reports import assigned_hours, underpaid_heads
 
@@ -238,16 +239,20 @@ FROM involvement
 def staffing_repair_run(db: Db) -> dict[str, DataFrame]:
     """The original repair script end to end, each step reading the tables the previous step left.
 
-    Order: salaries by role; hours reduced until everybody fits; leads of more than three projects
-    cleared; underpaid heads raised once; involvements of over-committed departments moved.  Returns
-    the five repaired tables; ``repair_summary`` describes what changed.
+    Order: salaries by role; one hour less for overloaded employees; weekly hours raised for those still
+    overloaded; one hour less again; hours reduced until everybody fits; leads of more than three projects
+    cleared; underpaid heads raised once; involvements of over-committed departments moved.  Each step's
+    table is saved before the next one reads it.  Returns the five repaired tables; ``repair_summary``
+    describes what changed.
     """
+    steps = [
+        ("employee", salary_by_role), ("assignment", reduce_hours_once), ("employee", raise_weekly_hours),
+        ("assignment", reduce_hours_once), ("assignment", reduce_hours_to_fit), ("project", clear_overloaded_leads),
+        ("employee", raise_underpaid_heads), ("involvement", reassign_projects),
+    ]
     out = dict(db)
-    out["employee"] = salary_by_role(out)
-    out["assignment"] = reduce_hours_to_fit(out)
-    out["project"] = clear_overloaded_leads(out)
-    out["employee"] = raise_underpaid_heads(out)
-    out["involvement"] = reassign_projects(out)
+    for table, step in steps:
+        out[table] = lineage_cut(step(out))
     return {name: out[name] for name in ("employee", "department", "project", "assignment", "involvement")}
 
 

@@ -11,8 +11,8 @@ from tablewarden.sources.tables import scan_table
 
 
 def normalised_op(col: str = "op") -> Column:
-    """The operation word trimmed of padding and lower-cased."""
-    return F.lower(F.trim(F.col(col)))
+    """The operation word trimmed of white space of any kind and lower-cased."""
+    return F.lower(F.btrim(F.col(col), F.lit(" \t\n\x0b\f\r")))
 
 
 def distinct_calls(feed: DataFrame) -> DataFrame:
