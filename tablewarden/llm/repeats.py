@@ -20,6 +20,7 @@ from tablewarden.session import shared_dir
 QUESTION = "part int, file string, keys binary, docs binary, starts binary"
 ANSWER = "file string, step int, part int, yes binary"
 NO_ID = (1 << 63) - 1
+BLOCK, TWICE = 1, 2
 
 
 def read_words(folder: str, file: str) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -53,14 +54,30 @@ def recall(keys: np.ndarray, parts: int, answers: dict[int, bytes]) -> np.ndarra
     return yes
 
 
-def block_keys(folder: str, file: str, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every window of ``n`` words, and whether it is a reference block (one in ``n``, from the text's start)."""
+def block_keys(folder: str, file: str, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows of ``n`` words in a file: hashes, the place among them of every window, and marks.
+
+    Mark ``BLOCK`` says that a window is a reference block (one in ``n``, from the text's start), ``TWICE`` that the file
+    holds it more than once.
+    """
     keys, blocks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for _, words in read_words(folder, file):
         at, hashes = words.windows(n)
         keys.append(hashes)
         blocks.append(place_in_text(words, at)[1] % n == 0)
-    return np.concatenate(keys), np.concatenate(blocks)
+    keys, which, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    marks = np.where(count > 1, TWICE, 0).astype(np.uint8)
+    marks[which[np.concatenate(blocks)]] |= BLOCK
+    return keys, which, marks
+
+
+def first_places(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct key occurs first, which of these every key equals, and whether it stands later than it."""
+    order = np.lexsort((starts, docs, keys))
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(order)]
+    first, which = order[new], np.zeros(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return first, which, (docs != docs[first][which]) | (starts != starts[first][which])
 
 
 def extended(words: Words, hit: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +105,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Moving a row for each word would cost many times the corpus, so the corpus is written once to the shared
     folder, and each file asks in bulk: packed hashes go to the part that holds their range, and a bit for each
-    comes back.  The number of parts follows the shuffle partitions.  Returns ``doc_id``, ``n_words``,
+    comes back.  A file asks once for each distinct window, so a passage that very many documents share
+    weighs no more than one per file.  The number of parts follows the shuffle partitions.  Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept``, the remaining words joined by spaces.
     """
     spark, block = docs.sparkSession, window // 2
@@ -127,51 +145,51 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         return lineage_cut(asked.groupBy("part").applyInArrow(run, ANSWER))
 
     def first_questions(file: str, _: dict) -> tuple:
-        keys, blocks = block_keys(folder, file, block)
-        return keys, (keys >> np.uint64(32)).astype(np.uint32), blocks, np.zeros(len(keys), "V0")
+        keys, _, marks = block_keys(folder, file, block)
+        return keys, (keys >> np.uint64(32)).astype(np.uint32), marks, np.zeros(len(keys), "V0")
 
     def holds_block(join: Callable) -> tuple[np.ndarray, int]:
         """Whether a window equals a reference block elsewhere, or is one that a window elsewhere equals."""
-        keys, blocks = join("keys", np.uint32), join("docs", bool)
+        keys, marks = join("keys", np.uint32), join("docs", np.uint8)
         _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
-        return (count > 1)[which] & (np.bincount(which, weights=blocks) > 0)[which], 4
-
-    def candidates(file: str, answers: dict) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
-        """The windows around hits of each batch of the file."""
-        hit = recall(block_keys(folder, file, block)[0], parts, {p: y for (s, p), y in answers.items() if s == 1})
-        done = 0
+        blocks, repeated = np.zeros(len(count), bool), count > 1
+        blocks[which[marks & BLOCK > 0]] = True
+        repeated[which[marks & TWICE > 0]] = True
+        return (blocks & repeated)[which], 4
+
+    def candidates(file: str, answers: dict) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """The windows around hits: their first words in each batch of the file, and all hashes, documents and starts."""
+        distinct, which, _ = block_keys(folder, file, block)
+        hit = recall(distinct, parts, {p: y for (s, p), y in answers.items() if s == 1})[which]
+        done, places = 0, []
+        keys, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for batch, words in read_words(folder, file):
             count = len(words.windows(block)[0])
-            yield batch, words, *extended(words, hit[done : done + count], window)
+            at, hashes = extended(words, hit[done : done + count], window)
             done += count
-
-    def second_questions(file: str, answers: dict) -> tuple:
-        keys, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-        for batch, words, at, hashes in candidates(file, answers):
             owner, start = place_in_text(words, at)
+            places.append(at)
             keys.append(hashes)
             docs.append(batch["doc_id"].fill_null(NO_ID).to_numpy()[owner])
             starts.append(start.astype(np.uint32))
-        keys = np.concatenate(keys)
-        return keys, keys, np.concatenate(docs), np.concatenate(starts)
+        return places, np.concatenate(keys), np.concatenate(docs), np.concatenate(starts)
+
+    def second_questions(file: str, answers: dict) -> tuple:
+        _, keys, docs, starts = candidates(file, answers)
+        first, _, _ = first_places(keys, docs, starts)
+        return keys[first], keys[first], docs[first], starts[first]
 
     def begins_earlier(join: Callable) -> tuple[np.ndarray, int]:
-        keys, docs, starts = join("keys", np.uint64), join("docs", np.int64), join("starts", np.uint32)
-        order = np.lexsort((starts, docs, keys))
-        new = np.append(True, keys[order][1:] != keys[order][:-1])
-        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        yes = np.zeros(len(keys), bool)
-        yes[order] = (docs[order] != docs[first]) | (starts[order] != starts[first])
-        return yes, 8
+        return first_places(join("keys", np.uint64), join("docs", np.int64), join("starts", np.uint32))[2], 8
 
     def cut(table: pa.Table) -> pa.Table:
         file = table["file"][0].as_py()
         answers = {(s, p): y for s, p, y in zip(*(table[c].to_pylist() for c in ("step", "part", "yes"))) if s}
-        found = [(at, hashes) for _, _, at, hashes in candidates(file, answers)]
-        keys = np.concatenate([np.zeros(0, np.uint64), *[hashes for _, hashes in found]])
-        repeated = recall(keys, parts, {p: y for (s, p), y in answers.items() if s == 2})
+        places, keys, docs, starts = candidates(file, answers)
+        first, which, later = first_places(keys, docs, starts)
+        repeated = later | recall(keys[first], parts, {p: y for (s, p), y in answers.items() if s == 2})[which]
         done, out = 0, []
-        for (batch, words), (at, _) in zip(read_words(folder, file), found):
+        for (batch, words), at in zip(read_words(folder, file), places):
             edge = np.zeros(len(words.hashes) + 1, np.int64)
             at, done = at[repeated[done : done + len(at)]], done + len(at)
             np.add.at(edge, at, 1)
