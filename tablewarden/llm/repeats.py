@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewarden.llm.words import SPACED, Words, word_batches
@@ -40,7 +40,7 @@ def place_in_text(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that puts the keys of each part together, and where each part begins."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
+    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))  # numpy sorts 16-bit numbers fastest
     return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
 
 
@@ -55,7 +55,7 @@ def recall(keys: np.ndarray, parts: int, answers: dict[int, bytes]) -> np.ndarra
 
 
 def block_keys(folder: str, file: str, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct windows of ``n`` words in a file: hashes, the place among them of every window, and marks.
+    """The hashes of all windows of ``n`` words in a file, the distinct ones in order, and marks of these.
 
     Mark ``BLOCK`` says that a window is a reference block (one in ``n``, from the text's start), ``TWICE`` that the file
     holds it more than once.
@@ -65,10 +65,23 @@ def block_keys(folder: str, file: str, n: int) -> tuple[np.ndarray, np.ndarray,
         at, hashes = words.windows(n)
         keys.append(hashes)
         blocks.append(place_in_text(words, at)[1] % n == 0)
-    keys, which, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    marks = np.where(count > 1, TWICE, 0).astype(np.uint8)
-    marks[which[np.concatenate(blocks)]] |= BLOCK
-    return keys, which, marks
+    keys = np.concatenate(keys)
+    ordered = np.sort(keys)
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+    distinct, marks = ordered[first], np.where(np.diff(first, append=len(ordered)) > 1, TWICE, 0).astype(np.uint8)
+    marks[np.searchsorted(distinct, np.sort(keys[np.concatenate(blocks)]))] |= BLOCK
+    return keys, distinct, marks
+
+
+def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each key is one of the sorted ``known`` ones; most are ruled out by their first bits."""
+    coarse = np.zeros(1 << 22, bool)
+    coarse[known >> np.uint64(42)] = True
+    yes = coarse[keys >> np.uint64(42)]
+    maybe = np.flatnonzero(yes)
+    if len(maybe):
+        yes[maybe] = known[np.minimum(np.searchsorted(known, keys[maybe]), len(known) - 1)] == keys[maybe]
+    return yes
 
 
 def first_places(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,6 +129,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     stored = spark.read.schema("doc_id long, text string").parquet(folder)
     files = lineage_cut(stored.select(F.col("_metadata.file_name").alias("file")).distinct())
 
+    def by_file(rows: DataFrame) -> GroupedData:
+        """Rows by file in a fixed number of tasks: they are few, so adaptive execution would read all files in one."""
+        return rows.repartition(parts, "file").groupBy("file")
+
     def ask(files: DataFrame, questions: Callable) -> DataFrame:
         """Send the questions of each file to their parts."""
 
@@ -129,7 +146,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             columns = [pack(values), *[pack(x) for x in place]]
             return pa.table([pa.array(some, pa.int32()), pa.array([file] * len(some), pa.string()), *[pa.array(c, pa.binary()) for c in columns]], [c.split()[0] for c in QUESTION.split(", ")])
 
-        return files.groupBy("file").applyInArrow(run, QUESTION)
+        return by_file(files).applyInArrow(run, QUESTION)
 
     def answer(asked: DataFrame, step: int, decide: Callable) -> DataFrame:
         """Decide all questions of a part together and send the bits back."""
@@ -145,7 +162,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         return lineage_cut(asked.groupBy("part").applyInArrow(run, ANSWER))
 
     def first_questions(file: str, _: dict) -> tuple:
-        keys, _, marks = block_keys(folder, file, block)
+        _, keys, marks = block_keys(folder, file, block)
         return keys, (keys >> np.uint64(32)).astype(np.uint32), marks, np.zeros(len(keys), "V0")
 
     def holds_block(join: Callable) -> tuple[np.ndarray, int]:
@@ -159,8 +176,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def candidates(file: str, answers: dict) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """The windows around hits: their first words in each batch of the file, and all hashes, documents and starts."""
-        distinct, which, _ = block_keys(folder, file, block)
-        hit = recall(distinct, parts, {p: y for (s, p), y in answers.items() if s == 1})[which]
+        keys, distinct, _ = block_keys(folder, file, block)
+        hit = among(keys, distinct[recall(distinct, parts, {p: y for (s, p), y in answers.items() if s == 1})])
         done, places = 0, []
         keys, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for batch, words in read_words(folder, file):
@@ -205,4 +222,4 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     none = files.select("file", F.lit(0).alias("step"), F.lit(0).alias("part"), F.lit(None).cast("binary").alias("yes"))
     hits = answer(ask(none, first_questions), 1, holds_block)
     repeats = answer(ask(none.unionByName(hits), second_questions), 2, begins_earlier)
-    return none.unionByName(hits).unionByName(repeats).groupBy("file").applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return by_file(none.unionByName(hits).unionByName(repeats)).applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
