@@ -74,6 +74,7 @@ RULE_TEXT = {
     "null_key": "key is missing",
     "duplicate_key": "key already exists",
     "unknown_project": "no such project",
+    "has_dependents": "rows still refer to it",
     "unknown_head": "no such employee to head the department",
 }
 

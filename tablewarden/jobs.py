@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import employee_feed, guards, integrity, limits, merges, operations, ordered, reassign, repairs, reports
+from tablewarden.plans import employee_feed, guards, history, integrity, limits, loadable, merges, operations, ordered, reassign, repairs, reports
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import load_db, read_version, write_table
 
@@ -341,3 +341,24 @@ def apply_staff_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per employee or assignment call, both feeds interleaved in seq order."""
     names = ["employee_change", "assignment_change", "employee", "department", "project", "assignment"]
     return employee_feed.apply_staff_feeds(load_db(spark, data_dir, names)).verdicts
+
+
+def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.capacity_headroom(load_db(spark, data_dir, ["employee", "assignment"]))
+
+
+def head_pay_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.head_pay_by_department(load_db(spark, data_dir, ["department", "employee"]))
+
+
+def delete_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.delete_departments(load_db(spark, data_dir, ["department_change", "department", "employee", "involvement"])).verdicts
+
+
+def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every employee row through the accepted calls of the employee feed."""
+    return history.employee_history(load_db(spark, data_dir, ["employee_change", "employee", "department", "project", "assignment"]))
+
+
+def loadable_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loadable.loadable_snapshot(load_db(spark, data_dir, ["employee", "department", "project", "assignment", "involvement"]))

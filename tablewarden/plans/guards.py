@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import fails, with_verdict
 from tablewarden.operators.relational import anti_join_not_in, others_max, top_two
+from tablewarden.plans.outcome import Outcome
 from tablewarden.plans.reports import EMPLOYEE_COLUMNS, assigned_hours
 from tablewarden.sources.feeds import calls
 
@@ -327,3 +328,28 @@ UNION ALL
 SELECT c.seq, e.emp_id, e.emp_name, e.weekly_hours, e.dept_id, c.salary
 FROM c JOIN employee e ON e.emp_id = c.emp_id WHERE c.op = 'set_salary'
 """
+
+
+def delete_departments(db: Db) -> Outcome:
+    """Department delete calls: refused while employees or involvements refer to the department.
+
+    A delete changes neither of these tables, so every call is judged against the stored ones.  A call for a
+    department that isn't there is accepted and removes nothing.
+    """
+    used = db["employee"].select("dept_id").union(db["involvement"].select("dept_id"))
+    held = _flag(db["department"].join(used, "dept_id", "left_semi"), "dept_id", "held")
+    c = calls(db["department_change"], ["delete"]).select("seq", "dept_id")
+    c = c.join(held, c.dept_id == F.col("held"), "left")
+    verdicts = with_verdict(c, [("has_dependents", -2292, F.col("__is_held"))]).select("seq", "dept_id", "accepted", "rule", "code")
+    gone = verdicts.where("accepted").select("dept_id").distinct()
+    return Outcome(verdicts, {"department": db["department"].join(gone, "dept_id", "left_anti").select(*db["department"].columns)})
+
+
+DELETE_DEPARTMENTS_SQL = """
+SELECT seq, dept_id, NOT held AS accepted, CASE WHEN held THEN 'has_dependents' END AS rule, CASE WHEN held THEN -2292 END AS code
+FROM (SELECT DISTINCT seq, dept_id,
+             dept_id IN (SELECT dept_id FROM department)
+             AND (dept_id IN (SELECT dept_id FROM employee WHERE dept_id IS NOT NULL)
+                  OR dept_id IN (SELECT dept_id FROM involvement WHERE dept_id IS NOT NULL)) AS held
+      FROM department_change WHERE lower(trim(op)) = 'delete')
+"""

@@ -376,3 +376,43 @@ SELECT p.proj_id, CAST(COALESCE(a.n, 0) AS BIGINT) AS n_assignees, CAST(a.t AS B
 FROM (SELECT DISTINCT proj_id FROM project) p
 LEFT JOIN a ON a.proj_id = p.proj_id LEFT JOIN i ON i.proj_id = p.proj_id LEFT JOIN k ON k.proj_id = p.proj_id
 """
+
+
+def capacity_headroom(db: Db) -> DataFrame:
+    """For every employee, the weekly hours still free for new assignments; negative when overbooked."""
+    people = db["employee"].where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(F.min("weekly_hours").alias("weekly_hours"))
+    assigned = F.coalesce("total_hours", F.lit(0)).cast("bigint")
+    return people.join(assigned_hours(db["assignment"]), "emp_id", "left").select(
+        "emp_id", "weekly_hours", assigned.alias("assigned_hours"), (F.col("weekly_hours") - assigned).alias("headroom")
+    )
+
+
+CAPACITY_HEADROOM_SQL = """
+SELECT e.emp_id, e.h AS weekly_hours, CAST(COALESCE(a.t, 0) AS BIGINT) AS assigned_hours,
+       CAST(e.h - COALESCE(a.t, 0) AS BIGINT) AS headroom
+FROM (SELECT emp_id, MIN(weekly_hours) AS h FROM employee WHERE emp_id IS NOT NULL GROUP BY emp_id) e
+LEFT JOIN (SELECT emp_id, SUM(hours) AS t FROM assignment GROUP BY emp_id) a ON a.emp_id = e.emp_id
+"""
+
+
+def head_pay_by_department(db: Db) -> DataFrame:
+    """For each department and head, whether the head earns more than every other member, and by how much."""
+    pay = head_salaries(db["employee"]).groupBy("head_id").agg(F.min("salary").alias("head_salary"))
+    tops = top_two(db["employee"], "dept_id", "emp_id", "salary")
+    pairs = db["department"].select("dept_id", "head_id").distinct().join(tops, "dept_id", "left").join(pay, "head_id", "left")
+    peers = F.when(F.col("head_id").isNotNull(), others_max(F.col("head_id")))
+    out_earns = F.when(F.col("head_salary").isNotNull(), F.coalesce(F.col("head_salary") > F.col("peer_max_salary"), F.lit(True)))
+    return pairs.withColumn("peer_max_salary", peers).select(
+        "dept_id", "head_id", "head_salary", "peer_max_salary",
+        (F.col("head_salary") - F.col("peer_max_salary")).alias("margin"), out_earns.alias("out_earns"),
+    )
+
+
+HEAD_PAY_BY_DEPARTMENT_SQL = """
+SELECT *, head_salary - peer_max_salary AS margin,
+       CASE WHEN head_salary IS NOT NULL THEN COALESCE(head_salary > peer_max_salary, TRUE) END AS out_earns
+FROM (SELECT d.dept_id, d.head_id,
+             (SELECT MIN(salary) FROM employee e WHERE e.emp_id = d.head_id) AS head_salary,
+             (SELECT MAX(salary) FROM employee o WHERE o.dept_id = d.dept_id AND o.emp_id <> d.head_id) AS peer_max_salary
+      FROM (SELECT DISTINCT dept_id, head_id FROM department) d)
+"""

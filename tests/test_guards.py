@@ -15,6 +15,7 @@ CASES = [
     ("guard_head_pay_with_leads", guards.GUARD_HEAD_PAY_WITH_LEADS_SQL),
     ("head_pay_audit", guards.HEAD_PAY_AUDIT_SQL),
     ("head_pay_with_leads_audit", guards.HEAD_PAY_WITH_LEADS_AUDIT_SQL),
+    ("delete_departments", guards.DELETE_DEPARTMENTS_SQL),
     ("salary_alerts", guards.SALARY_ALERTS_SQL),
     ("department_health", reports.DEPARTMENT_HEALTH_SQL),
     ("employee_profile", reports.EMPLOYEE_PROFILE_SQL),

@@ -15,6 +15,8 @@ CASES = [
     ("ordinary_staff", reports.ORDINARY_STAFF_SQL),
     ("peer_max_salary", reports.PEER_MAX_SALARY_SQL),
     ("misplaced_heads", reports.MISPLACED_HEADS_SQL),
+    ("capacity_headroom", reports.CAPACITY_HEADROOM_SQL),
+    ("head_pay_by_department", reports.HEAD_PAY_BY_DEPARTMENT_SQL),
     ("multi_department_heads", reports.MULTI_DEPARTMENT_HEADS_SQL),
 ]
 
