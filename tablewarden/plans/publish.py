@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.plans import integrity, merges
+from tablewarden.plans import guards, integrity, merges
 from tablewarden.sources.schemas import FEEDS, PRIMARY_KEYS
 from tablewarden.sources.tables import write_table
 
@@ -74,3 +74,36 @@ def merge_and_publish(spark: SparkSession, db: Db, table: str, root: str, versio
         table: write_table(merged, root, table, version),
         f"{table}_applied": write_table(last, root, f"{table}_applied", version),
     }
+
+
+def publish_clean_assignments(db: Db, root: str, version: str) -> dict[str, str]:
+    """The assignment table with all insert calls, or as it was if they break a key, and the rows that break one."""
+    published, violations, _ = merges.publish_if_clean(db)
+    return {
+        "assignment": write_table(published, root, "assignment", version),
+        "blocking_rows": write_table(violations, root, "blocking_rows", version),
+    }
+
+
+class NothingDeleted(RuntimeError):
+    """A purge found no row to delete; ``code`` is its public error code."""
+
+    def __init__(self, code: int) -> None:
+        super().__init__(f"no row to delete (code {code})")
+        self.code = code
+
+
+def publish_staff_purge(db: Db, root: str, version: str) -> dict[str, str]:
+    """The assignments left without those of ordinary staff; writes nothing and fails if none is deleted."""
+    remaining, code = guards.purge_staff_assignments(db)
+    if code is not None:
+        raise NothingDeleted(code)
+    return {"assignment": write_table(remaining, root, "assignment", version)}
+
+
+def publish_orphan_purge(db: Db, root: str, version: str) -> dict[str, str]:
+    """Assignments and involvements of known projects; writes nothing and fails if none is deleted."""
+    _, cleaned, code = guards.purge_orphans(db)
+    if code is not None:
+        raise NothingDeleted(code)
+    return {name: write_table(df, root, name, version) for name, df in cleaned.items()}
