@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewarden.llm.neighbours import nearest_neighbours
@@ -42,3 +43,15 @@ def test_few_or_no_vectors(spark, rows):
     out = nearest_neighbours(few, few.where("vec_id = 0")).collect()
     assert {(r["rank"], r.vec_id) for r in out} == {(n + 1, i) for n, (_, i) in enumerate(brute(rows[:5], {0}, 20)[0])}
     assert nearest_neighbours(few.where("false"), few.where("false")).count() == 0
+
+
+def test_full_shard_loses_no_neighbour(spark):
+    """Random directions are the hardest case, and a shard of the default size is the largest that a task searches."""
+    vectors = np.random.default_rng(5).standard_normal((100_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    column = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, 64, dtype=np.int32), vectors.ravel())
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": column}))
+    out = nearest_neighbours(frame, frame.where("vec_id % 1000 = 0"), least_shards=1).orderBy("query_id", "rank").toPandas()
+    scores = vectors[::1000].astype(float) @ vectors.astype(float).T
+    scores[np.arange(100), np.arange(0, 100_000, 1000)] = -np.inf
+    assert out.vec_id.tolist() == np.argsort(-scores, 1)[:, :20].ravel().tolist()
