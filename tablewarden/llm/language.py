@@ -113,17 +113,20 @@ def train_language_model(
 ) -> ByteConvNet | None:
     """Fit a network on ``labelled`` (``text``, ``lang``); ``None`` if there is nothing to learn from.
 
-    It learns from ``per_language`` texts of each language, chosen by hash, and from at most ``sample_chars``
-    characters of each.  Only this sample reaches the driver.
+    It learns from ``per_language`` different texts of each language, chosen by hash, and from at most
+    ``sample_chars`` characters of each.  Copies of a text count once.  Only this sample reaches the driver.
     """
-    by_hash = Window.partitionBy("lang").orderBy("key", "text")
-    labelled = labelled.where("lang IS NOT NULL AND text != ''")
-    # keep about 8 times the sample before anything is shuffled, however large the languages are
-    one_in = labelled.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (8 * per_language))).alias("one_in"))
+    labelled = labelled.where("lang IS NOT NULL AND text != ''").withColumn("key", F.xxhash64(F.lit(seed), "text"))
+    texts = labelled.select("lang", "key").distinct()
+    # about 8 times the sample is ranked, however large the languages are
+    one_in = texts.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (8 * per_language))).alias("one_in"))
+    chosen = (
+        texts.join(F.broadcast(one_in), "lang").where(F.pmod("key", "one_in") == 0)
+        .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("nth") <= per_language)
+    )
     sample = (
-        labelled.join(one_in, "lang").withColumn("key", F.xxhash64(F.lit(seed), "text")).where(F.pmod("key", "one_in") == 0)
-        .select("lang", "key", F.substring("text", 1, sample_chars).alias("text")).withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_language)
-        .orderBy("lang", "nth").toArrow()
+        labelled.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"])
+        .groupBy("lang", "key").agg(F.min(F.substring("text", 1, sample_chars)).alias("text")).orderBy("lang", "key").toArrow()
     )
     if not len(sample):
         return None

@@ -1,6 +1,6 @@
 import pytest
 
-from tablewarden.llm.language import identify_language, train_language_model
+from tablewarden.llm.language import ByteConvNet, identify_language, train_language_model
 
 ALPHABETS = {"aa": "abcdefghijkl", "bb": "efghijklmnopé", "cc": "дежзикл"}
 
@@ -27,6 +27,21 @@ def test_every_byte_counts(spark, labelled, prose):
     assert identify_language(docs, net).first().prediction.lang == "cc"
 
 
+@pytest.fixture
+def learned(monkeypatch):
+    """Collects the windows that networks are trained on, as bytes without padding."""
+    seen = []
+    monkeypatch.setattr(ByteConvNet, "train", lambda net, windows, labels: seen.extend(w.tobytes().rstrip(b"\0") for w in windows))
+    return seen
+
+
+def test_copies_count_once(spark, prose, learned):
+    texts = [prose(10, i) for i in range(300)]
+    copies = spark.range(40_000).selectExpr(f"'{texts[0]}' AS text", "'aa' AS lang")
+    train_language_model(copies.union(spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")), per_language=20)
+    assert len(learned) == len(set(learned)) == 20 and set(learned) <= {t.encode() for t in texts}
+
+
 def test_nothing_to_learn_from(spark, labelled):
     assert train_language_model(labelled.where("false")) is None
     assert identify_language(labelled.limit(2), None).select("prediction.lang").distinct().collect() == [("und",)]
