@@ -109,12 +109,13 @@ def take_windows(data: np.ndarray, start: np.ndarray, end: np.ndarray, length: i
 
 
 def train_language_model(
-    labelled: DataFrame, per_language: int = 300, sample_chars: int = 4096, length: int = 256, seed: int = 0
+    labelled: DataFrame, per_language: int = 300, sample_windows: int = 64, length: int = 256, seed: int = 0
 ) -> ByteConvNet | None:
     """Fit a network on ``labelled`` (``text``, ``lang``); ``None`` if there is nothing to learn from.
 
-    It learns from ``per_language`` different texts of each language, chosen by hash, and from at most
-    ``sample_chars`` characters of each.  Copies of a text count once.  Only this sample reaches the driver.
+    It learns from ``per_language`` different texts of each language, chosen by hash.  Of a text with more than
+    ``sample_windows`` windows, so many are drawn by hash from all over it.  Copies of a text count once.  Only
+    this sample reaches the driver.
     """
     labelled = labelled.where("lang IS NOT NULL AND text != ''").withColumn("key", F.xxhash64(F.lit(seed), "text"))
     texts = labelled.select("lang", "key").distinct()
@@ -124,17 +125,19 @@ def train_language_model(
         texts.join(F.broadcast(one_in), "lang").where(F.pmod("key", "one_in") == 0)
         .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("nth") <= per_language)
     )
+    last = F.floor((F.octet_length("text") - 1) / length).cast("int")
+    by_hash = F.array_sort(F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(F.xxhash64("key", i).alias("hash"), i.alias("nth"))))
+    windows = F.transform(F.slice(by_hash, 1, sample_windows), lambda w: F.col("text").cast("binary").substr(w.nth * length + 1, F.lit(length)))
     sample = (
         labelled.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"])
-        .groupBy("lang", "key").agg(F.min(F.substring("text", 1, sample_chars)).alias("text")).orderBy("lang", "key").toArrow()
+        .groupBy("lang", "key").agg(F.min(windows).alias("windows")).orderBy("lang", "key").select("lang", F.explode("windows").alias("window")).toArrow()
     )
     if not len(sample):
         return None
     langs = sample["lang"].to_pylist()
     net = ByteConvNet(sorted(set(langs)), length, seed=seed)
-    data, offsets = utf8(sample["text"].combine_chunks())
-    start, owner = window_starts(offsets, length)
-    net.train(take_windows(data, start, offsets[owner + 1], length), np.array([net.labels.index(x) for x in langs])[owner])
+    data = np.frombuffer(b"".join(w.ljust(length, b"\0") for w in sample["window"].to_pylist()), np.uint8)
+    net.train(data.reshape(-1, length), np.array([net.labels.index(x) for x in langs]))
     return net
 
 

@@ -42,6 +42,13 @@ def test_copies_count_once(spark, prose, learned):
     assert len(learned) == len(set(learned)) == 20 and set(learned) <= {t.encode() for t in texts}
 
 
+def test_learns_from_all_over_long_texts(spark, prose, learned):
+    text = " ".join(prose(5000, i, letters) for i, letters in enumerate(["abc", "def", "ghi", "jkl"]))
+    train_language_model(spark.createDataFrame([(text, "aa")], "text string, lang string"))
+    assert len(learned) == len(set(learned)) == 64 and all(w in text.encode() for w in learned)
+    assert all(sum(letter in w for w in learned) >= 5 for letter in (b"a", b"d", b"g", b"j"))
+
+
 def test_nothing_to_learn_from(spark, labelled):
     assert train_language_model(labelled.where("false")) is None
     assert identify_language(labelled.limit(2), None).select("prediction.lang").distinct().collect() == [("und",)]
