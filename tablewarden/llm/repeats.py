@@ -104,7 +104,7 @@ def extended(words: Words, hit: np.ndarray, window: int) -> tuple[np.ndarray, np
     return at[some], hashes[some]
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 32 << 20) -> DataFrame:
     """Each text without the words of any ``window`` words in a row that also begin earlier in the corpus.
 
     Earlier means in a smaller ``doc_id``, or sooner in the same document; NULL ids come last.  Windows are judged
@@ -119,15 +119,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Moving a row for each word would cost many times the corpus, so the corpus is written once to the shared
     folder, and each file asks in bulk: packed hashes go to the part that holds their range, and a bit for each
     comes back.  A file asks once for each distinct window, so a passage that very many documents share
-    weighs no more than one per file.  The number of parts follows the shuffle partitions.  Returns ``doc_id``, ``n_words``,
+    weighs no more than one per file.  A part is decided in memory, so there is one for every ``part_bytes`` of
+    text at least, and it gets about one window for every two bytes at most.  Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept``, the remaining words joined by spaces.
     """
     spark, block = docs.sparkSession, window // 2
     folder = f"{shared_dir(spark).rstrip('/')}/passages-{uuid.uuid4().hex}"
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs.select(F.col("doc_id").cast("long"), "text").write.option("compression", "zstd").option("maxRecordsPerFile", 10_000).parquet(folder)
     stored = spark.read.schema("doc_id long, text string").parquet(folder)
-    files = lineage_cut(stored.select(F.col("_metadata.file_name").alias("file")).distinct())
+    files = lineage_cut(stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum(F.octet_length("text")).alias("bytes")))
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(files.agg(F.sum("bytes")).first()[0] or 0) // part_bytes))
 
     def by_file(rows: DataFrame) -> GroupedData:
         """Rows by file in a fixed number of tasks: they are few, so adaptive execution would read all files in one."""

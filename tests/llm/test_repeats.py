@@ -2,8 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from odd_rows import ODD_TEXTS
+from tablewarden.llm import repeats
 from tablewarden.llm.repeats import remove_repeats
 
 
@@ -42,5 +44,16 @@ def test_matches_brute_force(spark, rows):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == brute(rows)
 
 
+def test_parts_stay_small_as_the_text_grows(spark, rows, monkeypatch):
+    cuts, cut = [], repeats.lineage_cut
+    monkeypatch.setattr(repeats, "lineage_cut", lambda frame: cuts.append(cut(frame)) or cuts[-1])
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, kept string").coalesce(1), part_bytes=300)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == brute(rows)
+    answers = [c for c in cuts if "yes" in c.columns]
+    assert len(answers) == 2
+    for answer in answers:  # packed as bits
+        assert all(r.windows <= 150 for r in answer.groupBy("part").agg(F.sum(8 * F.length("yes")).alias("windows")).collect())
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
