@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import data_dir, duck_rows, rows_of
+from tables import data_dir, duck_rows, rows_of
 from tablewarden import jobs
 from tablewarden.plans import guards, reports
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import data_dir, rows_of
+from tables import data_dir, rows_of
 from tablewarden.plans import employee_feed, history, loadable
 from tablewarden.plans.reports import EMPLOYEE_COLUMNS
 from tablewarden.sources.feeds import calls

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from tablewarden.functions.codes import translate_errors
 from tablewarden.functions.columns import concat_message, conditional, null_default
 from tablewarden.operators import constraints, relational

@@ -5,7 +5,7 @@ import inspect
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tablewarden import jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

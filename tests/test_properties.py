@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from tablewarden.plans import ordered
 from tablewarden.sources.tables import load_db
 

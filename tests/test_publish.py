@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from tables import data_dir, rows_of
 from tablewarden import jobs
 from tablewarden.plans import publish
 from tablewarden.sources.schemas import FEEDS

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import rows_of
+from tables import rows_of
 from tablewarden.plans import publish
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import data_dir, duck_rows, pandas_tables, rows_of
+from tables import data_dir, duck_rows, pandas_tables, rows_of
 from tablewarden import jobs
 from tablewarden.plans import repairs
 
