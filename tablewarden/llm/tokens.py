@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tablewarden.llm.batches import small_batches
-from tablewarden.llm.words import SPACED, Words, word_batches
+from tablewarden.llm.words import SPACED, Words, same_bytes, word_batches
 
 PAYLOAD = "<BBq"
 INDEX = "part int, file string, position long, length long, doc_id long, n_tokens long, tokens_before long"
@@ -47,37 +47,45 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     Such a tokenizer never joins pieces across white space, so a text's ids are its words' ids in
-    order.  About ``remember`` words are kept between batches (some 30 bytes each).
+    order.  About ``remember`` words are kept between batches (some 40 bytes each) and found by their hash.
+    A word that isn't the kept one with its hash, and any above ``longest`` bytes, is encoded by itself.
     """
 
-    def __init__(self, path: str, remember: int = 2_000_000) -> None:
+    def __init__(self, path: str, remember: int = 500_000, longest: int = 1000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remember = remember
+        self.remember, self.longest = remember, longest
         self.forget()
 
     def forget(self) -> None:
-        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, self.width)
-        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.hashes, self.ids, self.letters = np.zeros(0, np.uint64), np.zeros(0, self.width), np.zeros(0, np.uint8)
+        self.known = np.zeros((0, 4), np.int32)  # of each word: its ids' start and number, its letters' start and number
+
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all of them."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.fromiter(map(len, ids), np.int32, len(ids))
+        return count, np.fromiter(chain.from_iterable(ids), self.width, int(count.sum()))
 
     def learn(self, hashes: np.ndarray, words: Words, at: np.ndarray, step: int = 10_000) -> None:
-        """Encode the words at the positions ``at``, ``step`` at a time."""
-        counts, flat = [], [self.ids]
+        """Encode and keep the words at the positions ``at``, ``step`` at a time; long ones are kept as empty."""
+        size = len(self.ids), len(self.letters)
+        counts, flat, texts = [], [self.ids], []
         for lo in range(0, len(at), step):
-            some = [words.word(i).decode() for i in at[lo : lo + step]]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            counts.append(np.fromiter(map(len, ids), np.int32, len(ids)))
-            flat.append(np.fromiter(chain.from_iterable(ids), self.width, int(counts[-1].sum())))
-        count = np.concatenate(counts)
-        start = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
+            some = [words.word(i) if words.end[i] - words.start[i] <= self.longest else b"" for i in at[lo : lo + step]]
+            count, ids = self.ids_of([w.decode() for w in some])
+            counts.append(count)
+            flat.append(ids)
+            texts += some
+        count, letters = np.concatenate(counts), np.fromiter(map(len, texts), np.int32, len(texts))
+        new = np.stack([size[0] + np.cumsum(count) - count, count, size[1] + np.cumsum(letters) - letters, letters], 1)
         place = np.searchsorted(self.hashes, hashes)
-        self.hashes = np.insert(self.hashes, place, hashes)
-        self.start, self.count = np.insert(self.start, place, start), np.insert(self.count, place, count)
-        self.ids = np.concatenate(flat)
+        self.hashes, self.known = np.insert(self.hashes, place, hashes), np.insert(self.known, place, new, 0)
+        self.ids, self.letters = np.concatenate(flat), np.append(self.letters, np.frombuffer(b"".join(texts), np.uint8))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for NULL."""
-        for _, _, words in word_batches(texts, SPACED, 4 << 20):
+        for _, _, words in word_batches(texts, SPACED, 1 << 20):
             distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.hashes) > self.remember:
                 self.forget()
@@ -87,10 +95,16 @@ class WordEncoder:
             if new.any():
                 self.learn(distinct[new], words, example[new])
                 place = np.searchsorted(self.hashes, distinct)
-            place = place[which]
-            count = self.count[place]
-            ends = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
-            ids = self.ids[np.repeat(self.start[place] - ends[:-1], count) + np.arange(ends[-1])]
+            start, count, letter, letters = self.known[place[which]].T.astype(np.int64)
+            same = letters == words.end - words.start
+            same[same] = same_bytes(words.data, words.start[same], self.letters, letter[same], letters[same])
+            ids, others = self.ids, np.flatnonzero(~same)
+            if len(others):
+                count[others], more = self.ids_of([words.word(i).decode() for i in others])
+                start[others] = len(ids) + np.cumsum(count[others]) - count[others]
+                ids = np.append(ids, more)
+            ends = np.concatenate([[0], np.cumsum(count)])
+            ids = ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
             edges = ends[words.first]
             yield from (ids[a:b] for a, b in zip(edges, edges[1:]))
 

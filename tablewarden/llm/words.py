@@ -3,17 +3,21 @@
 The separators of both word rules are ASCII, and ASCII bytes never occur inside a longer UTF-8
 character, so splitting bytes gives exactly the words that splitting characters gives.  Equal words
 always get equal hashes.  Callers that need certainty compare the words themselves after a hash hit.
+Sums of powers hash short words well; long repetitive ones can be built to collide, so words above ``LONG``
+bytes are hashed with BLAKE2.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 20  # bytes hashed in one step; bounds the temporary arrays, not the texts
+LONG = 64
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -22,7 +26,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_BYTE, _WORD = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2^64
+_BYTE, _WORD, _OTHER = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F  # odd, so they have inverses modulo 2^64
 _UP, _DOWN = _powers(_BYTE, BLOCK + 1), _powers(pow(_BYTE, -1, 1 << 64), BLOCK + 1)
 
 
@@ -65,18 +69,22 @@ class Words:
     first: np.ndarray
     offsets: np.ndarray
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, n: int, factor: int = _WORD) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first word, and hash, of every run of ``n`` words that lies in one text."""
         if len(self.hashes) < n:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         total = np.zeros(len(self.hashes) - n + 1, np.uint64)
         for j in range(n):
-            total *= np.uint64(_WORD)
+            total *= np.uint64(factor)
             total += self.hashes[j : j + len(total)]
         text_end = np.repeat(self.first[1:], np.diff(self.first))
         at = np.flatnonzero(np.arange(n, n + len(total)) <= text_end[: len(total)])
         return at, mix(total[at])
 
+    def second_hashes(self, n: int) -> np.ndarray:
+        """Another hash of the same runs; with the first it makes 128 bits."""
+        return self.windows(n, _OTHER)[1]
+
     def word(self, i: int) -> bytes:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
@@ -113,7 +121,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Wor
         up, down = (_UP, _DOWN) if hi - lo <= BLOCK else (_powers(_BYTE, hi - lo + 1), _powers(pow(_BYTE, -1, 1 << 64), hi - lo + 1))
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(codes * up[: hi - lo], out=sums[1:])
-        hashes.append(mix((sums[end] - sums[start]) * down[start]))
+        found = mix((sums[end] - sums[start]) * down[start])
+        for i in np.flatnonzero(end - start > LONG):
+            word = (codes[start[i] : end[i]] - 1).astype(np.uint8).tobytes()
+            found[i] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        hashes.append(found)
         starts.append(start + lo)
         ends.append(end + lo)
     start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
@@ -123,6 +135,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Wor
     )
 
 
+def same_bytes(data: np.ndarray, start: np.ndarray, other: np.ndarray, other_start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Whether ranges of two byte arrays are equal; no range is empty."""
+    if not len(length):
+        return np.zeros(0, bool)
+    first = np.cumsum(length) - length
+    step = np.arange(int(length.sum())) - np.repeat(first, length)
+    return np.logical_and.reduceat(data[np.repeat(start, length) + step] == other[np.repeat(other_start, length) + step], first)
+
+
 def word_batches(texts: pa.Array, table: np.ndarray, size: int = 8 * BLOCK) -> Iterator[tuple[int, int, Words]]:
     """Split a text column in runs of rows of about ``size`` bytes: first row, end row, their words."""
     data, offsets = utf8(texts)

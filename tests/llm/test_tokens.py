@@ -23,6 +23,23 @@ def test_words_encode_like_whole_texts():
         assert [x.tolist() for x in encoder.encode(pa.array(TEXTS))] == [ids_of(t) for t in TEXTS]
 
 
+def test_words_built_to_collide(spark, tmp_path):
+    """A word whose letters follow the Thue-Morse sequence, and its mirror, collide in sums of powers."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate({97: 98, 98: 97}), word + " x " + word[:1000]]
+    encoder = WordEncoder(PATH)
+    encoder.longest = 5000
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [ids_of(t) for t in texts]
+
+
+def test_kept_words_are_compared_by_letters():
+    encoder = WordEncoder(PATH)
+    list(encoder.encode(pa.array(["one two"])))
+    encoder.letters = encoder.letters[::-1].copy()  # as if other words had the same hashes
+    assert next(encoder.encode(pa.array(["one two"]))).tolist() == ids_of("one two")
+
+
 def test_round_trip_in_id_order(spark, tmp_path):
     rows = [(7 * i % 13 - 3, t, "x") for i, t in enumerate(TEXTS)] + [(None, "no id", None)]
     got = encode_and_read_back(spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(4), str(tmp_path), PATH).collect()
