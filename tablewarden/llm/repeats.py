@@ -85,9 +85,9 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def first_places(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each distinct key occurs first, which of these every key equals, and whether it stands later than it."""
-    order = np.lexsort((starts, docs, keys))
-    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(order)]
+    """Where each distinct key (a row of 128 bits) occurs first, which of these every key equals, and whether it stands later than it."""
+    order = np.lexsort((starts, docs, keys[:, 1], keys[:, 0]))
+    new = np.append(True, (keys[order][1:] != keys[order][:-1]).any(1))[: len(order)]
     first, which = order[new], np.zeros(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
     return first, which, (docs != docs[first][which]) | (starts != starts[first][which])
@@ -101,7 +101,7 @@ def extended(words: Words, hit: np.ndarray, window: int) -> tuple[np.ndarray, np
     near = np.cumsum(near)
     at, hashes = words.windows(window)
     some = near[at + window - block + 1] > near[at]
-    return at[some], hashes[some]
+    return at[some], np.stack([hashes[some], words.second_hashes(window)[some]], 1)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 32 << 20) -> DataFrame:
@@ -113,8 +113,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 32 << 20
 
     Every text is cut into reference blocks of half a window, so any repeated window holds a whole block of its
     earlier place.  All rolling windows of block length are looked up among the blocks.  Hits are extended
-    to all windows around them, and of equal windows the first stays; the windows together make up the
-    maximal repeats.
+    to all windows around them, and of equal windows, by 128-bit digests, the first stays; the windows together
+    make up the maximal repeats.
 
     Moving a row for each word would cost many times the corpus, so the corpus is written once to the shared
     folder, and each file asks in bulk: packed hashes go to the part that holds their range, and a bit for each
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 32 << 20
         keys, distinct, _ = block_keys(folder, file, block)
         hit = among(keys, distinct[recall(distinct, parts, {p: y for (s, p), y in answers.items() if s == 1})])
         done, places = 0, []
-        keys, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        keys, docs, starts = [np.zeros((0, 2), np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for batch, words in read_words(folder, file):
             count = len(words.windows(block)[0])
             at, hashes = extended(words, hit[done : done + count], window)
@@ -195,17 +195,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 32 << 20
     def second_questions(file: str, answers: dict) -> tuple:
         _, keys, docs, starts = candidates(file, answers)
         first, _, _ = first_places(keys, docs, starts)
-        return keys[first], keys[first], docs[first], starts[first]
+        return keys[first, 0], keys[first], docs[first], starts[first]
 
     def begins_earlier(join: Callable) -> tuple[np.ndarray, int]:
-        return first_places(join("keys", np.uint64), join("docs", np.int64), join("starts", np.uint32))[2], 8
+        return first_places(join("keys", np.uint64).reshape(-1, 2), join("docs", np.int64), join("starts", np.uint32))[2], 16
 
     def cut(table: pa.Table) -> pa.Table:
         file = table["file"][0].as_py()
         answers = {(s, p): y for s, p, y in zip(*(table[c].to_pylist() for c in ("step", "part", "yes"))) if s}
         places, keys, docs, starts = candidates(file, answers)
         first, which, later = first_places(keys, docs, starts)
-        repeated = later | recall(keys[first], parts, {p: y for (s, p), y in answers.items() if s == 2})[which]
+        repeated = later | recall(keys[first, 0], parts, {p: y for (s, p), y in answers.items() if s == 2})[which]
         done, out = 0, []
         for (batch, words), at in zip(read_words(folder, file), places):
             edge = np.zeros(len(words.hashes) + 1, np.int64)

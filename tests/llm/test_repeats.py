@@ -57,3 +57,12 @@ def test_parts_stay_small_as_the_text_grows(spark, rows, monkeypatch):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_words_built_to_collide(spark, prose):
+    """Two windows that differ only in a Thue-Morse word and its mirror, which collide in sums of powers."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    around = prose(19, 1)
+    rows = [(1, f"{around} {word}", None), (2, f"{around} {word.translate({97: 98, 98: 97})}", None), (3, f"{around} {word}", None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, kept string"))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == brute(rows)
