@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import decontaminate, language, mixing, near_duplicates, neighbours, quality, repeats, secrets, tokens, warc
+from tablewarden.llm import decontaminate, language, mixing, near_duplicates, neighbours, quality, repeats, secrets, simhash, tokens, warc
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import table_path
 
@@ -106,3 +106,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is left without passages that begin earlier in the corpus."""
     kept = repeats.remove_repeats(_read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the near-duplicate component it belongs to."""
+    found = simhash.simhash_groups(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
