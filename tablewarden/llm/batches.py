@@ -1,7 +1,10 @@
-"""How many rows travel to Python at a time."""
+"""How many rows travel to Python at a time, and what its workers keep."""
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 RECORDS, BYTES = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,3 +21,14 @@ def small_batches(docs: DataFrame, records: int = 2000, size: int = 8 << 20) ->
         now = str(conf.get(key)).lower().rstrip("b")
         if not now.isdigit() or not 0 < int(now) <= limit:
             conf.set(key, str(limit))
+
+
+def give_back_memory() -> None:
+    """Return memory that this Python worker has freed to the system.
+
+    Workers live on from task to task, and what fragments of earlier tasks they hold adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

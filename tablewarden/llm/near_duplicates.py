@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.batches import small_batches
+from tablewarden.llm.batches import give_back_memory, small_batches
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.words import PLAIN, Words, word_batches
 from tablewarden.operators.ordered import lineage_cut
@@ -93,17 +93,16 @@ def stars(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = new
 
 
-def compare_in_blocks(members: DataFrame, columns: Sequence[str], compare: Callable, schema: str, block: int) -> DataFrame:
+def compare_in_blocks(members: DataFrame, columns: Sequence[str], compare: Callable, schema: str) -> DataFrame:
     """Compare the members of each group with one another, a pair of blocks at a time.
 
-    ``members`` has ``grp``, ``size`` (of the group), ``node`` and ``columns``.  Groups above ``block`` members are cut into
+    ``members`` has ``grp``, ``blocks`` (how many the group needs), ``node`` and ``columns``.  Groups are cut into their
     blocks by hash, and each pair of blocks is a unit of its own, so no task holds more than two blocks
     and all pairs are met once.  ``compare(nodes, values, left, right)`` gets the pairs to compare and returns rows.
     """
-    blocks = F.ceil(F.col("size") / F.lit(block)).cast("long")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     units = (
-        members.withColumn("blocks", blocks).withColumn("own", own)
+        members.withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("grp", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "node", *columns)
     )
@@ -143,6 +142,7 @@ def compare_in_blocks(members: DataFrame, columns: Sequence[str], compare: Calla
         rows += emit(parts) if parts else []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+        give_back_memory()
 
     return units.repartition("grp", "lo", "hi").sortWithinPartitions("grp", "lo", "hi").mapInArrow(run, schema)
 
@@ -161,7 +161,8 @@ def likely_links(nodes: DataFrame, threshold: float, tolerance: float, block: in
         banded.groupBy("grp").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")).where("size > 1")
         .groupBy("size", "who").agg(F.min("grp").alias("grp"))
     )
-    members = banded.join(sizes.select("grp", "size"), "grp").join(nodes, "node")
+    blocks = F.ceil(F.col("size") / F.lit(block)).cast("long").alias("blocks")
+    members = banded.join(sizes.select("grp", blocks), "grp").join(nodes, "node")
 
     def compare(ids: np.ndarray, values: list, left: np.ndarray, right: np.ndarray) -> list:
         rows = np.frombuffer(b"".join(values[0].to_pylist()), np.uint16).reshape(len(ids), -1)
@@ -170,49 +171,65 @@ def likely_links(nodes: DataFrame, threshold: float, tolerance: float, block: in
         tied = np.flatnonzero(star != np.arange(len(ids)))
         return list(zip(ids[tied].tolist(), ids[star[tied]].tolist()))
 
-    return compare_in_blocks(members, ["signature"], compare, "a long, b long", block)
-
-
-def shared_counts(sets: list[np.ndarray], step: int = 2048) -> np.ndarray:
-    """How many values each two sets share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    column, owner = (np.cumsum(count > 1) - 1)[column[count[column] > 1]], owner[count[column] > 1]
-    order = np.argsort(column, kind="stable")
-    column, owner, shared = column[order], owner[order], np.zeros((len(sets), len(sets)))
-    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        some = slice(*np.searchsorted(column, [lo, lo + step]))
-        part = np.zeros((len(sets), step), np.float32)
-        part[owner[some], column[some] - lo] = 1
-        shared += part @ part.T
+    return compare_in_blocks(members, ["signature"], compare, "a long, b long")
+
+
+def shared_counts(sets: list[np.ndarray], step: int = 2048, values: int = 1 << 20) -> np.ndarray:
+    """How many values each two sorted sets share; about ``values`` of all are looked at together."""
+    shared, parts = np.zeros((len(sets), len(sets))), -(-sum(map(len, sets)) // values)
+    edges = [np.append(np.searchsorted(s, np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // max(parts, 1) - 1)), len(s)) for s in sets]
+    for part in range(parts):
+        some = [s[e[part] : e[part + 1]] for s, e in zip(sets, edges)]
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in some])
+        _, column, count = np.unique(np.concatenate(some), return_inverse=True, return_counts=True)
+        column, owner = (np.cumsum(count > 1) - 1)[column[count[column] > 1]], owner[count[column] > 1]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        for lo in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+            now = slice(*np.searchsorted(column, [lo, lo + step]))
+            held = np.zeros((len(sets), step), np.float32)
+            held[owner[now], column[now] - lo] = 1
+            shared += held @ held.T
     return shared
 
 
-def verified_links(members: DataFrame, threshold: float, n: int, block: int = 256) -> DataFrame:
-    """Exact links among texts of a group: per block pair, ``a``, a text ``b`` it is tied to, and its number of ``links``."""
+def verified_links(members: DataFrame, threshold: float, n: int, tolerance: float) -> DataFrame:
+    """Exact links among texts of a group: per block pair, ``a``, a text ``b`` it is tied to, and its number of ``links``.
+
+    Pairs whose signatures make a link unlikely are dropped first, part by part; all others are counted exactly.
+    """
+    bounds = least_matches(threshold, tolerance)
 
     def compare(ids: np.ndarray, values: list, left: np.ndarray, right: np.ndarray) -> list:
-        sets = []
-        for row, stop, words in word_batches(values[0].combine_chunks() if isinstance(values[0], pa.ChunkedArray) else values[0], PLAIN):
+        signed, texts = (v.combine_chunks() if isinstance(v, pa.ChunkedArray) else v for v in values)
+        alive = likely_pairs(np.frombuffer(b"".join(signed.to_pylist()), np.uint16).reshape(len(ids), -1), left, right, bounds)
+        if not len(alive):
+            return []
+        some, pair = np.unique(np.stack([left[alive], right[alive]]), return_inverse=True)
+        (left, right), sets = pair.reshape(2, -1), []
+        for row, stop, words in word_batches(texts.take(pa.array(some)), PLAIN, 2 << 20):
             owner, hashes = shingles(words, n)
             sets += [np.unique(part) for part in np.split(hashes, np.searchsorted(owner, np.arange(1, stop - row)))]
         size, shared = np.array([len(s) for s in sets]), shared_counts(sets)[left, right]
         linked = shared >= threshold * (size[left] + size[right] - shared) - 1e-9
         left, right = left[linked], right[linked]
-        links, star = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids)), stars(len(ids), left, right)
-        some = np.flatnonzero(links)
-        return list(zip(ids[some].tolist(), ids[star[some]].tolist(), links[some].tolist()))
+        links, star = np.bincount(left, minlength=len(some)) + np.bincount(right, minlength=len(some)), stars(len(some), left, right)
+        found = np.flatnonzero(links)
+        return list(zip(ids[some[found]].tolist(), ids[some[star[found]]].tolist(), links[found].tolist()))
 
-    return compare_in_blocks(members, ["text"], compare, "a long, b long, links long", block)
+    return compare_in_blocks(members, ["signature", "text"], compare, "a long, b long, links long")
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, n: int = 5, tolerance: float = 1e-9) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, threshold: float = 0.8, n: int = 5, tolerance: float = 1e-9, block: int = 256, block_bytes: int = 8 << 20
+) -> DataFrame:
     """The near-duplicate class of every distinct text.
 
     Texts are sets of runs of ``n`` lower-cased words.  Two different texts are linked if the Jaccard similarity
     of their sets is ``threshold`` or more, and a class is what links connect.  MinHash values are compared part by
     part, pairs that have become unlikely are dropped, and all others are verified exactly.  Copies count as
-    one text, so a text with very many copies costs no more than any other.
+    one text, so a text with very many copies costs no more than any other.  Texts are compared in blocks of
+    about ``block`` texts and ``block_bytes`` at most, so long texts need no more memory than short ones.
 
     Returns ``text_id`` (a 64-bit hash of the text), ``class_id`` (the smallest ``doc_id`` in the class, NULL if it has
     none), ``n_links`` (other texts linked to this one), ``n_copies`` (documents with this text), and for the document
@@ -225,19 +242,23 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, n: int = 5,
         return signatures(texts, n)
 
     doc_id = F.coalesce("doc_id", F.lit(NO_ID))
-    rows = docs.select(doc_id.alias("doc"), F.xxhash64("text").alias("node"), sign("text").alias("signature")).where("signature IS NOT NULL")
+    rows = docs.select(doc_id.alias("doc"), F.xxhash64("text").alias("node"), F.octet_length("text").alias("bytes"), sign("text").alias("signature")).where("signature IS NOT NULL")
     texts = lineage_cut(
-        rows.groupBy("node", "doc").agg(F.count("*").alias("rows"), F.first("signature").alias("signature"))
-        .groupBy("node").agg(F.min(F.struct("doc", "rows")).alias("best"), F.sum("rows").alias("n_copies"), F.first("signature").alias("signature"))
+        rows.groupBy("node", "doc").agg(F.count("*").alias("rows"), F.first("signature").alias("signature"), F.first("bytes").alias("bytes"))
+        .groupBy("node").agg(
+            F.min(F.struct("doc", "rows")).alias("best"), F.sum("rows").alias("n_copies"), F.first("signature").alias("signature"),
+            F.first("bytes").alias("bytes"),
+        )
     )
     likely = connected_components(likely_links(texts.select("node", "signature"), threshold, tolerance))
-    sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
-    groups = likely.join(sizes, "component").join(texts.select("node", F.col("best.doc").alias("doc")), "node")
+    likely = likely.join(texts.select("node", "signature", "bytes", F.col("best.doc").alias("doc")), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / F.lit(block), F.sum("bytes") / F.lit(block_bytes))).cast("long")
+    groups = likely.join(likely.groupBy("component").agg(blocks.alias("blocks")), "component")
     members = (
         docs.select(F.xxhash64("text").alias("node"), doc_id.alias("doc"), "text").join(groups, ["node", "doc"])
-        .select(F.col("component").alias("grp"), "size", "node", "text")
+        .select(F.col("component").alias("grp"), "blocks", "node", "signature", "text")
     )
-    links = lineage_cut(verified_links(members, threshold, n))
+    links = lineage_cut(verified_links(members, threshold, n, tolerance))
     classes = connected_components(links).withColumnRenamed("component", "class")
     found = (
         texts.select("node", "best", "n_copies").join(classes, "node", "left")

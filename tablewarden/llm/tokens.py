@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tablewarden.llm.batches import small_batches
+from tablewarden.llm.batches import give_back_memory, small_batches
 from tablewarden.llm.words import SPACED, Words, same_bytes, word_batches
 
 PAYLOAD = "<BBq"
@@ -51,7 +51,7 @@ class WordEncoder:
     A word that isn't the kept one with its hash, and any above ``longest`` bytes, is encoded by itself.
     """
 
-    def __init__(self, path: str, remember: int = 500_000, longest: int = 1000) -> None:
+    def __init__(self, path: str, remember: int = 1_000_000, longest: int = 1000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember, self.longest = remember, longest
@@ -85,7 +85,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for NULL."""
-        for _, _, words in word_batches(texts, SPACED, 1 << 20):
+        for _, _, words in word_batches(texts, SPACED, 2 << 20):
             distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.hashes) > self.remember:
                 self.forget()
@@ -95,15 +95,16 @@ class WordEncoder:
             if new.any():
                 self.learn(distinct[new], words, example[new])
                 place = np.searchsorted(self.hashes, distinct)
-            start, count, letter, letters = self.known[place[which]].T.astype(np.int64)
+            start, count, letter, letters = self.known[place].T[:, which]
             same = letters == words.end - words.start
-            same[same] = same_bytes(words.data, words.start[same], self.letters, letter[same], letters[same])
+            lo, hi = words.offsets[[0, -1]]
+            same[same] = same_bytes(words.data[lo:hi], words.start[same] - lo, self.letters, letter[same], letters[same])
             ids, others = self.ids, np.flatnonzero(~same)
             if len(others):
                 count[others], more = self.ids_of([words.word(i).decode() for i in others])
                 start[others] = len(ids) + np.cumsum(count[others]) - count[others]
                 ids = np.append(ids, more)
-            ends = np.concatenate([[0], np.cumsum(count)])
+            ends = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
             ids = ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
             edges = ends[words.first]
             yield from (ids[a:b] for a, b in zip(edges, edges[1:]))
@@ -126,6 +127,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         context = TaskContext.get()
         part, name = context.partitionId(), f"part-{context.partitionId():05d}.bin"
         store, root = fs.FileSystem.from_uri(folder)
@@ -150,6 +152,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
         if out:
             out.close()
             store.move(draft, f"{root}/{name}")
+        give_back_memory()
 
     small_batches(docs)
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])

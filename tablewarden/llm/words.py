@@ -136,12 +136,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Wor
 
 
 def same_bytes(data: np.ndarray, start: np.ndarray, other: np.ndarray, other_start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether ranges of two byte arrays are equal; no range is empty."""
-    if not len(length):
-        return np.zeros(0, bool)
-    first = np.cumsum(length) - length
-    step = np.arange(int(length.sum())) - np.repeat(first, length)
-    return np.logical_and.reduceat(data[np.repeat(start, length) + step] == other[np.repeat(other_start, length) + step], first)
+    """Whether ranges of two byte arrays are equal, by eight bytes at a time."""
+    left, right = (np.ndarray(len(x) + 1, "<u8", np.append(x, np.zeros(8, np.uint8)), 0, 1) for x in (data, other))
+    same, some, done = np.ones(len(length), bool), np.flatnonzero(length), 0
+    while len(some):
+        rest = length[some] - done
+        beyond = 8 * (8 - np.minimum(rest, 8)).astype(np.uint64)
+        same[some[(left[start[some] + done] ^ right[other_start[some] + done]) << beyond != 0]] = False
+        some, done = some[rest > 8], done + 8
+    return same
 
 
 def word_batches(texts: pa.Array, table: np.ndarray, size: int = 8 * BLOCK) -> Iterator[tuple[int, int, Words]]:

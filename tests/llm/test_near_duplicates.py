@@ -3,11 +3,12 @@ import re
 from collections import defaultdict
 from math import comb
 
+import numpy as np
 import pytest
 
 from odd_rows import ODD_TEXTS, ascii_lower
 from tablewarden.llm.components import connected_components
-from tablewarden.llm.near_duplicates import drop_near_duplicates, least_matches, near_duplicates
+from tablewarden.llm.near_duplicates import drop_near_duplicates, least_matches, near_duplicates, shared_counts
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -49,13 +50,9 @@ def rows(prose):
     return rows + [(5000 + i, prose(40, 100 + i), None) for i in range(60)] + [(1000, rows[10][1], None), (None, rows[11][1], None), (None, prose(9, 7), None)]
 
 
-@pytest.mark.parametrize("block", [16, 512])
-def test_matches_all_pairs(spark, rows, monkeypatch, block):
-    from tablewarden.llm import near_duplicates as module
-
-    whole = module.compare_in_blocks
-    monkeypatch.setattr(module, "compare_in_blocks", lambda members, columns, compare, schema, _: whole(members, columns, compare, schema, block))
-    got, want = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect(), brute(rows)
+@pytest.mark.parametrize("limits", [{}, {"block": 16}, {"block_bytes": 9000}])
+def test_matches_all_pairs(spark, rows, limits):
+    got, want = near_duplicates(spark.createDataFrame(rows, SCHEMA), **limits).collect(), brute(rows)
     assert len(got) == len(rows)
     for r in got:
         assert (r.class_id, r.n_links) == want.get(r.text, (r.doc_id, 0)), r
@@ -75,6 +72,16 @@ def test_pairs_at_the_threshold_survive():
         assert sum(comb(n, m) * 0.8**m * 0.2 ** (n - m) for m in range(least)) < 1e-8
 
 
+def test_shared_counts_in_parts():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 1 << 64, 300, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, size)) for size in (200, 150, 1, 90)]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    for values in (1 << 20, 50):
+        got = shared_counts(sets, step=16, values=values)
+        assert all(got[i, j] == want[i][j] for i in range(4) for j in range(i))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(7, 7), (200, 201), (201, 200)]
     out = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
