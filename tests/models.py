@@ -188,7 +188,7 @@ def lead_limit(t, limit=3):
         else:
             rows = [p for p in proj if c["proj_id"] is not None and p["proj_id"] == c["proj_id"]]
             moved = sum(1 for p in rows if p["lead_id"] != lead)
-        bad = lead is not None and sum(1 for p in proj if p["lead_id"] == lead) + moved > limit
+        bad = (c["op"] == "insert" or rows) and lead is not None and sum(1 for p in proj if p["lead_id"] == lead) + moved > limit
         if not bad:
             if c["op"] == "insert":
                 proj.append({"proj_id": c["proj_id"], "proj_name": c["proj_name"], "lead_id": lead})
@@ -208,7 +208,7 @@ def department_limit(t, limit=3):
             target = c["new_dept_id"]
             rows = [i for i in inv if c["dept_id"] is not None and i["dept_id"] == c["dept_id"] and i["proj_id"] == c["proj_id"]]
             moved = sum(1 for i in rows if i["dept_id"] != target)
-        bad = target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > limit
+        bad = (c["op"] == "insert" or rows) and target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > limit
         if not bad:
             if c["op"] == "insert":
                 inv.append({"dept_id": c["dept_id"], "proj_id": c["proj_id"]})
@@ -284,7 +284,7 @@ def create_employees(t):
             rule, code = "unknown_department", -20102
         elif d is not None and s is not None:
             for e in by_dept[d]:
-                if e["emp_id"] is None or e["emp_id"] == x or e["salary"] is None:
+                if e["salary"] is None:
                     continue
                 if (e["emp_id"] in heads and e["salary"] <= s) or (x in heads and e["salary"] >= s):
                     rule, code = "head_pay", -20106
@@ -367,13 +367,14 @@ def reassign_excess(t, limit=3):
     return out
 
 
-def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False):
+def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False, with_departments=False):
     emp = [dict(r) for r in t["employee"]]
     proj = [dict(r) for r in t["project"]]
     inv = [dict(r) for r in t["involvement"]]
     heads = _heads(t)
     leads = {p["lead_id"] for p in t["project"] if p["lead_id"] is not None}
     depts = {d["dept_id"] for d in t["department"]}
+    dept_rows = [dict(r) for r in t["department"]]
     asg = [dict(r) for r in t["assignment"]]
 
     def big(v, digits):
@@ -382,12 +383,12 @@ def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False
     def rows_of(x):
         return [e for e in emp if x is not None and e["emp_id"] == x]
 
-    def head_pay(x, s):
+    def head_pay(x, s, created=False):
         for r in rows_of(x):
             if r["dept_id"] is None:
                 continue
             for e in emp:
-                if e["dept_id"] != r["dept_id"] or e["emp_id"] is None or e["emp_id"] == x or e["salary"] is None:
+                if e["dept_id"] != r["dept_id"] or e["emp_id"] is None and not created or e["emp_id"] == x or e["salary"] is None:
                     continue
                 if (x in heads and s <= e["salary"]) or (e["emp_id"] in heads and e["salary"] <= s):
                     return True
@@ -401,9 +402,37 @@ def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False
         todo = sorted(todo + [{**c, "op": "p_" + c["op"]} for c in calls(t["project_change"], {"insert", "set_lead", "delete"})]
                       + [{**c, "op": "i_" + c["op"]} for c in calls(t["involvement_change"], {"insert", "move", "delete"})],
                       key=lambda c: c["seq"])
+    if with_departments:
+        todo = sorted(todo + [{**c, "op": "d_" + c["op"]} for c in calls(t["department_change"], {"add", "delete"})], key=lambda c: c["seq"])
     out, alerts = [], []
     for c in todo:
         x, op, rule = c["emp_id"] if "emp_id" in c else None, c["op"], None
+        if op.startswith("d_"):
+            d = c["dept_id"]
+            if op == "d_delete":
+                if d in depts and any(r["dept_id"] == d for r in emp + inv):
+                    rule = "has_dependents"
+                else:
+                    dept_rows = [r for r in dept_rows if r["dept_id"] != d]
+            else:
+                x = c["head_id"]
+                mine = rows_of(x)
+                moved = [{**r, "dept_id": d} for r in mine]
+                others = [e for e in emp if e["dept_id"] == d and e["emp_id"] not in (None, x)]
+                if d in depts:
+                    rule = "duplicate_id"
+                elif not mine:
+                    rule = "unknown_head"
+                elif any(m["salary"] <= e["salary"] or e["emp_id"] in heads and e["salary"] <= m["salary"]
+                         for m in moved for e in others if None not in (m["salary"], e["salary"])):
+                    rule = "head_pay"
+                else:
+                    dept_rows.append({k: c[k] for k in ("dept_id", "dept_name", "head_id")})
+                    for r in mine:
+                        r["dept_id"] = d
+            depts, heads = {r["dept_id"] for r in dept_rows}, _heads({"department": dept_rows})
+            out.append((c["seq"], op[2:], x, rule is None, rule))
+            continue
         if op.startswith("p_"):
             p, lead = c["proj_id"], c["lead_id"]
             mine = [r for r in proj if p is not None and r["proj_id"] == p]
@@ -414,7 +443,7 @@ def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False
                     inv = [i for i in inv if i["proj_id"] != p]
             else:
                 moved = 1 if op == "p_insert" else sum(1 for r in mine if r["lead_id"] != lead)
-                if lead is not None and sum(1 for r in proj if r["lead_id"] == lead) + moved > 3:
+                if (op == "p_insert" or mine) and lead is not None and sum(1 for r in proj if r["lead_id"] == lead) + moved > 3:
                     rule = "lead_limit"
                 elif op == "p_insert":
                     proj.append({"proj_id": p, "proj_name": c["proj_name"], "lead_id": lead})
@@ -431,7 +460,7 @@ def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False
             else:
                 target = d if op == "i_insert" else c["new_dept_id"]
                 moved = 1 if op == "i_insert" else sum(1 for i in mine if i["dept_id"] != target)
-                if target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > 3:
+                if (op == "i_insert" or mine) and target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > 3:
                     rule = "department_limit"
                 elif op == "i_insert":
                     inv.append({"dept_id": d, "proj_id": p})
@@ -492,7 +521,7 @@ def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False
             else:
                 row = {k: c[k] for k in ("emp_id", "emp_name", "weekly_hours", "dept_id", "salary")}
                 emp.append(row)
-                if s is not None and head_pay(x, s):
+                if s is not None and head_pay(x, s, created=True):
                     emp.remove(row)
                     rule = "head_pay"
                 elif s is not None and s > threshold:
@@ -532,6 +561,8 @@ def employee_feed(t, threshold=5000, with_assignments=False, with_projects=False
                 emp = [e for e in emp if e["emp_id"] != x]
                 asg = [a for a in asg if a["emp_id"] != x]
         out.append((c["seq"], op, x, rule is None, rule))
+    if with_departments:
+        return out, emp, asg, alerts, proj, inv, dept_rows
     if with_projects:
         return out, emp, asg, alerts, proj, inv
     return out, emp, asg, alerts
@@ -587,7 +618,7 @@ def project_feed(t, limit=3):
             proj = [r for r in proj if not (p is not None and r["proj_id"] == p)]
         else:
             moved = 1 if c["op"] == "insert" else sum(1 for r in rows if r["lead_id"] != lead)
-            bad = lead is not None and sum(1 for r in proj if r["lead_id"] == lead) + moved > limit
+            bad = (c["op"] == "insert" or rows) and lead is not None and sum(1 for r in proj if r["lead_id"] == lead) + moved > limit
             if not bad and c["op"] == "insert":
                 proj.append({"proj_id": p, "proj_name": c["proj_name"], "lead_id": lead})
             elif not bad:
@@ -609,7 +640,7 @@ def involvement_feed(t, limit=3):
         else:
             target = d if c["op"] == "insert" else c["new_dept_id"]
             moved = 1 if c["op"] == "insert" else sum(1 for i in rows if i["dept_id"] != target)
-            bad = target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > limit
+            bad = (c["op"] == "insert" or rows) and target is not None and sum(1 for i in inv if i["dept_id"] == target) + moved > limit
             if not bad and c["op"] == "insert":
                 inv.append({"dept_id": d, "proj_id": p})
             elif not bad:
