@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import employee_feed, guards, history, integrity, limits, loadable, merges, operations, ordered, reassign, repairs, reports
+from tablewarden.plans import employee_feed, guards, history, integrity, limits, loadable, merges, operations, ordered, reassign, repairs, reports, routing
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import load_db, read_version, write_table
 
@@ -347,6 +347,14 @@ def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.capacity_headroom(load_db(spark, data_dir, ["employee", "assignment"]))
 
 
+def route_refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find colleagues for refused requests; the new assignment table is written to the shared folder."""
+    db = load_db(spark, data_dir, ["assignment_change", "assignment", "employee", "project"])
+    routed, assignment = routing.route_refused_requests(db)
+    write_table(assignment, f"{shared_dir(spark).rstrip('/')}/routed-{uuid.uuid4().hex}", "assignment", "routed")
+    return routed
+
+
 def head_pay_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.head_pay_by_department(load_db(spark, data_dir, ["department", "employee"]))
 
