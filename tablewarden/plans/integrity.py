@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import fails
@@ -175,24 +175,33 @@ def key_violations(db: Db) -> DataFrame:
     return out
 
 
-def integrity_report(db: Db) -> DataFrame:
-    """Twelve rows, one per key: the number of rows breaking it (every copy of a repeated key counts)."""
+def key_uses(db: Db) -> DataFrame:
+    """Every key and every reference of all tables: ``domain`` (the table it is a key of), ``a``, ``b`` and ``constraint``."""
+
+    def use(domain: str, constraint: str, *values: str) -> Column:
+        both = [F.col(v).cast("long") for v in values] + [F.lit(None).cast("long")] * (2 - len(values))
+        return F.struct(F.lit(domain).alias("domain"), F.lit(constraint).alias("constraint"), both[0].alias("a"), both[1].alias("b"))
+
     out = None
-    for name, key in PRIMARY_KEYS.items():
-        key = list(key)
-        per_key = db[name].groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-        bad = null_key_part(key) | (F.col("__n") > 1)
-        row = per_key.agg(F.coalesce(F.sum(F.when(bad, F.col("__n"))), F.lit(0)).cast("bigint").alias("n_violating_rows"))
-        row = row.select(F.lit(f"pk_{name}").alias("constraint_name"), F.lit(name).alias("table_name"), "n_violating_rows")
-        out = row if out is None else out.unionByName(row)
-    orphans = orphan_references(db).groupBy("fk_name").agg(F.sum("n_rows").alias("__n"))
-    names = db["employee"].sparkSession.createDataFrame(
-        [(fk, child) for fk, (child, *_rest) in FOREIGN_KEYS.items()], "constraint_name string, table_name string"
-    )
-    fks = names.join(orphans, names.constraint_name == orphans.fk_name, "left").select(
-        "constraint_name", "table_name", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("n_violating_rows")
-    )
-    return out.unionByName(fks)
+    for table, key in PRIMARY_KEYS.items():
+        references = [use(parent, fk, col) for fk, (child, col, parent, _, _) in FOREIGN_KEYS.items() if child == table]
+        rows = db[table].select(F.inline(F.array(use(table, f"pk_{table}", *key), *references)))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def integrity_report(db: Db) -> DataFrame:
+    """Twelve rows, one per key: the number of rows breaking it (every copy of a repeated key counts).
+
+    Keys and the references to them meet in one aggregate over all tables, which reads each table once.
+    """
+    tables = {f"pk_{table}": table for table in PRIMARY_KEYS} | {fk: child for fk, (child, *_) in FOREIGN_KEYS.items()}
+    counts = key_uses(db).groupBy("domain", "a", "b").agg(*[F.count_if(F.col("constraint") == c).alias(c) for c in tables])
+    broken = {f"pk_{table}": null_key_part(["a", "b"][: len(key)]) | (F.col(f"pk_{table}") > 1) for table, key in PRIMARY_KEYS.items()}
+    broken |= {fk: F.col("a").isNotNull() & (F.col(f"pk_{parent}") == 0) for fk, (_, _, parent, _, _) in FOREIGN_KEYS.items()}
+    sums = counts.agg(*[F.coalesce(F.sum(F.when(broken[c], F.col(c))), F.lit(0)).alias(c) for c in tables])
+    rows = [F.struct(F.lit(c).alias("constraint_name"), F.lit(t).alias("table_name"), F.col(c).alias("n_violating_rows")) for c, t in tables.items()]
+    return sums.select(F.inline(F.array(*rows)))
 
 
 INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(

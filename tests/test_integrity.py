@@ -61,3 +61,10 @@ def test_quarantine_rows_add_up_to_the_snapshot(spark, folder):
     snap = {r.table_name: r.rows_quarantined for r in jobs.ingest_snapshot(spark, data_dir(folder)).collect()}
     rows = jobs.ingest_quarantine(spark, data_dir(folder)).groupBy("table_name").count().collect()
     assert {r.table_name: r["count"] for r in rows} == {k: v for k, v in snap.items() if v}
+
+
+def test_report_reads_each_table_once(spark):
+    from tablewarden import jobs
+
+    plan = jobs.integrity_report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 5 and plan.count("Aggregate") == 2
