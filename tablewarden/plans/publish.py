@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.plans import guards, integrity, merges
+from tablewarden.functions.columns import rule_message
+from tablewarden.plans import guards, history, integrity, merges, ordered, repairs
 from tablewarden.sources.schemas import FEEDS, PRIMARY_KEYS
 from tablewarden.sources.tables import write_table
 
@@ -107,3 +108,39 @@ def publish_orphan_purge(db: Db, root: str, version: str) -> dict[str, str]:
     if code is not None:
         raise NothingDeleted(code)
     return {name: write_table(df, root, name, version) for name, df in cleaned.items()}
+
+
+def _write_all(tables: Mapping[str, DataFrame], root: str, version: str) -> dict[str, str]:
+    return {name: write_table(df, root, name, version) for name, df in tables.items()}
+
+
+def publish_employee_deletes(db: Db, root: str, version: str) -> dict[str, str]:
+    """Employees and assignments without what the delete calls remove, and the refused calls with a message."""
+    found = guards.delete_employees(db)
+    refused = found.pop("verdicts").where(~F.col("accepted"))
+    message = rule_message(F.col("rule"), "emp_id=", F.col("emp_id").cast("string"))
+    return _write_all({**found, "refused_deletes": refused.withColumn("message", message)}, root, version)
+
+
+def publish_project_deletes(db: Db, root: str, version: str) -> dict[str, str]:
+    """Projects, assignments and involvements without what the delete calls remove, and how much each call removed."""
+    found = guards.delete_projects(db)
+    report = found.pop("report")
+    return _write_all({**found, "project_deletes": report}, root, version)
+
+
+def publish_hours_statement(db: Db, root: str, version: str) -> dict[str, str]:
+    """The assignment table after all hours updates, or as it was if anybody would be overbooked, and who would be."""
+    _, offenders, assignment = ordered.update_assignments(db)
+    return _write_all({"assignment": assignment, "overbooked_employees": offenders}, root, version)
+
+
+def publish_project_moves(db: Db, root: str, version: str) -> dict[str, str]:
+    """The involvement table after the moves away from overloaded departments, and the rows whose keys now repeat."""
+    moved = repairs.reassign_projects(db)
+    return _write_all({"involvement": moved, "repeated_involvements": repairs.duplicated_by_move(moved)}, root, version)
+
+
+def publish_employee_history(db: Db, root: str, version: str) -> dict[str, str]:
+    """Every version of every employee row."""
+    return _write_all({"employee_history": history.employee_history(db)}, root, version)

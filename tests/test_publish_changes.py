@@ -1,7 +1,8 @@
 import pytest
 
-from tables import rows_of
-from tablewarden.plans import publish
+from tables import TABLE_NAMES, data_dir, rows_of
+from tablewarden.plans import guards, publish
+from tablewarden.sources.tables import load_db
 
 
 @pytest.fixture
@@ -44,3 +45,34 @@ def test_purges_write_or_fail_with_their_code(spark, db, tmp_path):
     with pytest.raises(publish.NothingDeleted) as failed:
         publish.publish_staff_purge(db, str(tmp_path), "3")
     assert failed.value.code == -20003
+
+
+@pytest.fixture(scope="module")
+def stored(spark):
+    return load_db(spark, data_dir("sf0.001"), TABLE_NAMES)
+
+
+def test_deletes_are_written(spark, stored, tmp_path):
+    paths = publish.publish_employee_deletes(stored, str(tmp_path), "1")
+    gone = guards.delete_employees(stored)["verdicts"].where("accepted").select("emp_id")
+    for table in ("employee", "assignment"):
+        left = spark.read.parquet(paths[table])
+        assert left.join(gone, "emp_id").isEmpty() and left.count() == stored[table].join(gone, "emp_id", "left_anti").count()
+    assert all("emp_id=" in r.message for r in spark.read.parquet(paths["refused_deletes"]).collect())
+    paths = publish.publish_project_deletes(stored, str(tmp_path), "2")
+    for table in ("project", "assignment", "involvement"):
+        removed = spark.read.parquet(paths["project_deletes"]).agg({f"{table}s_deleted": "sum"}).first()[0]
+        assert stored[table].count() - spark.read.parquet(paths[table]).count() == removed > 0
+
+
+def test_hours_statement_is_written_whole_or_not_at_all(spark, stored, tmp_path):
+    paths = publish.publish_hours_statement(stored, str(tmp_path), "1")
+    assert not spark.read.parquet(paths["overbooked_employees"]).isEmpty()
+    assert rows_of(spark.read.parquet(paths["assignment"])) == rows_of(stored["assignment"])
+
+
+def test_moves_report_repeated_keys(spark, tmp_path):
+    rows = [(1, p) for p in range(4)] + [(2, p) for p in range(1, 5)] + [(3, 9)]
+    paths = publish.publish_project_moves({"involvement": spark.createDataFrame(rows, "dept_id long, proj_id long")}, str(tmp_path), "1")
+    assert rows_of(spark.read.parquet(paths["repeated_involvements"])) == sorted([(3, p) for p in (1, 2, 3)] * 2)
+    assert spark.read.parquet(paths["involvement"]).where("dept_id = 3").count() == 9
