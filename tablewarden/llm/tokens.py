@@ -13,6 +13,7 @@ little-endian.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -52,6 +53,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, remember: int = 1_000_000, longest: int = 1000) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take it from others
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember, self.longest = remember, longest
