@@ -52,7 +52,7 @@ class WordEncoder:
     A word that isn't the kept one with its hash, and any above ``longest`` bytes, is encoded by itself.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000, longest: int = 1000) -> None:
+    def __init__(self, path: str, remember: int = 2_000_000, longest: int = 1000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take it from others
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -87,7 +87,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for NULL."""
-        for _, _, words in word_batches(texts, SPACED, 2 << 20):
+        for _, _, words in word_batches(texts, SPACED, 4 << 20):
             distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.hashes) > self.remember:
                 self.forget()
