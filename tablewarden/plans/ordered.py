@@ -24,7 +24,7 @@ VERDICT = ["seq", "emp_id", "accepted", "rule", "code"]
 PAIR_VERDICT = ["seq", "emp_id", "proj_id", "accepted", "rule", "code"]
 
 
-def _employee_state(employee: DataFrame) -> DataFrame:
+def employee_state(employee: DataFrame) -> DataFrame:
     """Per employee id: known flag, best and lowest salary, lowest and highest weekly hours of its rows."""
     return employee.where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(
         F.lit(True).alias("__known"),
@@ -33,7 +33,7 @@ def _employee_state(employee: DataFrame) -> DataFrame:
     )
 
 
-def _stored_hours(assignment: DataFrame) -> DataFrame:
+def stored_hours(assignment: DataFrame) -> DataFrame:
     """Per employee id: the sum of non-NULL assigned hours (absent when none)."""
     return assignment.where(F.col("hours").isNotNull()).groupBy("emp_id").agg(F.sum("hours").alias("__assigned"))
 
@@ -118,7 +118,7 @@ def _monotonic(c: DataFrame, value: str, state: str, worse: str, blocks: int = 2
 def guard_salary_decrease(db: Db) -> Outcome:
     """Salary updates in ``seq`` order; one that would lower a current salary is rejected (-20001)."""
     c = calls(db["employee_change"], ["set_salary"]).select("seq", "emp_id", "salary")
-    c = c.join(_employee_state(db["employee"]), "emp_id", "left")
+    c = c.join(employee_state(db["employee"]), "emp_id", "left")
     c = _monotonic(c, "salary", "__max_salary", ">")
     v = with_verdict(c, [("salary_decrease", -20001, F.col("__known") & (F.col("__state") > F.col("salary")))])
     employee = set_column(db["employee"], last_accepted(v.where(F.col("__known")), ["emp_id"], "salary"), ["emp_id"], "salary")
@@ -128,7 +128,7 @@ def guard_salary_decrease(db: Db) -> Outcome:
 def guard_hours_increase(db: Db) -> Outcome:
     """Weekly-hours updates in ``seq`` order; one that would raise current hours is rejected (-20002)."""
     c = calls(db["employee_change"], ["set_weekly_hours"]).select("seq", "emp_id", "weekly_hours")
-    c = c.join(_employee_state(db["employee"]), "emp_id", "left")
+    c = c.join(employee_state(db["employee"]), "emp_id", "left")
     c = _monotonic(c, "weekly_hours", "__cap", "<")
     v = with_verdict(c, [("hours_increase", -20002, F.col("__known") & (F.col("__state") < F.col("weekly_hours")))])
     changes = last_accepted(v.where(F.col("__known")), ["emp_id"], "weekly_hours")
@@ -143,7 +143,7 @@ def set_weekly_hours(db: Db) -> Outcome:
     increase rule runs as running minima over the remaining calls.
     """
     c = calls(db["employee_change"], ["set_weekly_hours"]).select("seq", "emp_id", "weekly_hours")
-    c = c.join(_employee_state(db["employee"]), "emp_id", "left").join(_stored_hours(db["assignment"]), "emp_id", "left")
+    c = c.join(employee_state(db["employee"]), "emp_id", "left").join(stored_hours(db["assignment"]), "emp_id", "left")
     static = [
         ("not_found", -20101, F.col("__known").isNull()),
         ("below_assigned", -20112, F.col("weekly_hours") < F.col("__assigned")),
@@ -173,12 +173,12 @@ _FOLD_OUT = StructType(
 def _capacity_inputs(db: Db, ops: list[str]) -> DataFrame:
     """Assignment calls with what the stored tables say about them, one row per call."""
     c = calls(db["assignment_change"], ops).select("seq", "op", "emp_id", "proj_id", "hours")
-    emp = _employee_state(db["employee"]).select("emp_id", "__known", "__cap")
+    emp = employee_state(db["employee"]).select("emp_id", "__known", "__cap")
     keys = db["assignment"].groupBy("emp_id", "proj_id").agg(
         F.count(F.lit(1)).alias("__key_rows"), F.coalesce(F.sum("hours"), F.lit(0)).alias("__key_hours")
     )
     projects = db["project"].select("proj_id").distinct().withColumn("__known_proj", F.lit(True)) if "project" in db else None
-    c = c.join(emp, "emp_id", "left").join(_stored_hours(db["assignment"]), "emp_id", "left")
+    c = c.join(emp, "emp_id", "left").join(stored_hours(db["assignment"]), "emp_id", "left")
     c = c.join(keys, ["emp_id", "proj_id"], "left")
     if projects is not None:
         c = c.join(projects, "proj_id", "left")
@@ -306,7 +306,7 @@ def update_assignments(db: Db) -> tuple[int | None, DataFrame, DataFrame]:
     return -20006, offenders, db["assignment"]
 
 
-def _assignment_feed_step(state: dict, r: dict):
+def assignment_feed_step(state: dict, r: dict):
     """Inserts, hour updates and deletes of one employee's assignments, in ``seq`` order.
 
     State: the employee's total and, per project key touched so far, ``[rows, hours sum]``; keys not
@@ -351,6 +351,19 @@ def _assignment_feed_step(state: dict, r: dict):
     return {"seq": r["seq"], "emp_id": r["emp_id"], "proj_id": proj, "accepted": rule is None, "rule": rule, "code": code}
 
 
+def assignments_after(assignment: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The assignment table after accepted calls (``seq``, ``op``, the key and ``hours``) in ``seq`` order."""
+    key = ["emp_id", "proj_id"]
+    last = accepted.where(F.col("op") != "insert").groupBy(*key).agg(F.max(F.struct("seq", "op", "hours")).alias("__last"))
+    stored = assignment.withColumn("__at", F.lit(None).cast("long"))
+    added = accepted.where(F.col("op") == "insert").select(*key, "hours", F.col("seq").alias("__at"))
+    rows = stored.unionByName(added).join(last, key, "left")
+    after_last = F.col("__last").isNull() | (F.col("__at").isNotNull() & (F.col("__at") > F.col("__last.seq")))
+    gone = ~after_last & (F.col("__last.op") == "delete")
+    hours = F.when(after_last, F.col("hours")).otherwise(F.col("__last.hours"))
+    return rows.where(~gone).select("emp_id", "proj_id", hours.alias("hours"))
+
+
 def apply_assignment_feed(db: Db) -> Outcome:
     """Assignment inserts, hour updates and deletes interleaved in ``seq`` order, one fold per employee.
 
@@ -358,16 +371,7 @@ def apply_assignment_feed(db: Db) -> Outcome:
     -20999); deletes remove every row of their key and are always accepted.
     """
     c = _capacity_inputs(db, ["insert", "set_hours", "delete"])
-    v = fold_by_key(c, ["emp_id"], ["seq"], _assignment_feed_step, _FOLD_OUT)
+    v = fold_by_key(c, ["emp_id"], ["seq"], assignment_feed_step, _FOLD_OUT)
     v = v.join(c.select("seq", "op"), "seq").select("seq", "op", "emp_id", "proj_id", "accepted", "rule", "code")
     ok = v.where(F.col("accepted")).join(c.select("seq", "hours"), "seq")
-    key = ["emp_id", "proj_id"]
-    last = ok.where(F.col("op") != "insert").groupBy(*key).agg(F.max(F.struct("seq", "op", "hours")).alias("__last"))
-    stored = db["assignment"].withColumn("__at", F.lit(None).cast("long"))
-    added = ok.where(F.col("op") == "insert").select(*key, "hours", F.col("seq").alias("__at"))
-    rows = stored.unionByName(added).join(last, key, "left")
-    after_last = F.col("__last").isNull() | (F.col("__at").isNotNull() & (F.col("__at") > F.col("__last.seq")))
-    gone = ~after_last & (F.col("__last.op") == "delete")
-    hours = F.when(after_last, F.col("hours")).otherwise(F.col("__last.hours"))
-    assignment = rows.where(~gone).select("emp_id", "proj_id", hours.alias("hours"))
-    return Outcome(v, {"assignment": assignment})
+    return Outcome(v, {"assignment": assignments_after(db["assignment"], ok)})
