@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import employee_feed, guards, history, integrity, limits, loadable, merges, operations, ordered, reassign, repairs, reports, routing
+from tablewarden.plans import employee_feed, guards, history, integrity, limits, lines, loadable, merges, operations, ordered, reassign, repairs, reports, routing
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import load_db, read_version, write_table
 
@@ -370,3 +370,8 @@ def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loadable_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return loadable.loadable_snapshot(load_db(spark, data_dir, ["employee", "department", "project", "assignment", "involvement"]))
+
+
+def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's manager, the managers above up to the top, and the size of their team."""
+    return lines.reporting_lines(load_db(spark, data_dir, ["employee", "department"]))

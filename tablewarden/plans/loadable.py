@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.chains import follow_chains
 from tablewarden.operators.ordered import lineage_cut
 from tablewarden.plans.integrity import ingest_split
 from tablewarden.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
@@ -15,43 +16,66 @@ from tablewarden.sources.tables import write_table
 Db = Mapping[str, DataFrame]
 
 
-def _row(table: str):
-    """The table and key that name a row."""
-    a, b = (*PRIMARY_KEYS[table], None)[:2]
-    key_b = F.col(b) if b else F.lit(None).cast("long")
-    return F.struct(F.lit(table).alias("table_name"), F.col(a).alias("key_a"), key_b.alias("key_b")).alias("row")
+def _sound_departments(department: DataFrame, employee: DataFrame) -> DataFrame:
+    """The departments (``dept_id``) whose heads, those heads' departments and so on all exist.
+
+    A department refers to the department of its head, so these references form chains.  A department is lost if its
+    chain ends at a missing row; one that ends at a NULL or leads into a circle can be loaded.
+    """
+    heads = employee.select(F.col("emp_id").alias("head_id"), F.col("dept_id").alias("next"), F.lit(True).alias("known_head"))
+    known = department.select(F.col("dept_id").alias("next"), F.lit(True).alias("known_next"))
+    refs = lineage_cut(department.join(heads, "head_id", "left").join(known, "next", "left").select(
+        F.col("dept_id").alias("id"), F.when(F.col("known_next"), F.col("next")).alias("next"), F.lit(1).alias("weight"),
+        ((F.col("head_id").isNotNull() & F.col("known_head").isNull()) | (F.col("next").isNotNull() & F.col("known_next").isNull())).alias("broken"),
+    ))
+    ends = follow_chains(refs.drop("broken"))
+    return ends.join(refs.where("broken").select(F.col("id").alias("last")), "last", "left_anti").select(F.col("id").alias("dept_id"))
+
+
+def mark_loadable(db: Db) -> dict[str, DataFrame]:
+    """The rows with sound primary keys of each table in ``db``, and whether they are ``loadable``.
+
+    ``db`` needs employee and department, and of the other tables those wanted; assignment needs project.
+    """
+    kept = {name: ingest_split(db[name], list(key))[0] for name, key in PRIMARY_KEYS.items() if name in db}
+    sound = {"department": _sound_departments(kept["department"], kept["employee"])}
+    marked = {"department": kept["department"].join(sound["department"].withColumn("loadable", F.lit(True)), "dept_id", "left")}
+    for name in ("employee", "project", "assignment", "involvement"):
+        if name not in kept:
+            continue
+        rows, fits = kept[name], F.lit(True)
+        for child, column, parent, _, _ in FOREIGN_KEYS.values():
+            if child == name:
+                found = sound[parent].toDF(column).withColumn(f"has_{column}", F.lit(True))
+                rows, fits = rows.join(found, column, "left"), fits & (F.col(column).isNull() | F.col(f"has_{column}").isNotNull())
+        marked[name] = rows.select(*kept[name].columns, fits.alias("loadable"))
+        if name in ("employee", "project"):
+            marked[name] = lineage_cut(marked[name])
+            sound[name] = marked[name].where("loadable").select(*PRIMARY_KEYS[name])
+    return {name: rows.withColumn("loadable", F.coalesce("loadable", F.lit(False))) for name, rows in marked.items()}
+
+
+def _keys(marked: Mapping[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, rows in marked.items():
+        a, b = (*PRIMARY_KEYS[name], None)[:2]
+        key_b = F.col(b) if b else F.lit(None).cast("long")
+        own = rows.select(F.lit(name).alias("table_name"), F.col(a).alias("key_a"), key_b.alias("key_b"), "loadable")
+        out = own if out is None else out.union(own)
+    return out
 
 
 def loadable_snapshot(db: Db) -> DataFrame:
     """Every row with a sound primary key, and whether all it refers to, over any number of steps, can be loaded.
 
-    It starts from rows that refer to nothing there and follows references backwards, each round only from the
-    rows just lost.  What is never reached stays, also rows that only refer to each other.
+    Rows that only refer to each other can.
     """
-    kept = {name: ingest_split(db[name], list(key))[0] for name, key in PRIMARY_KEYS.items()}
-    rows = refs = None
-    for name in PRIMARY_KEYS:
-        own = kept[name].select(_row(name))
-        rows = own if rows is None else rows.union(own)
-    for child, col, parent, _, _ in FOREIGN_KEYS.values():
-        own = kept[child].where(F.col(col).isNotNull()).select(_row(child), F.lit(parent).alias("parent"), F.col(col).alias("key"))
-        refs = own if refs is None else refs.union(own)
-    rows, refs = lineage_cut(rows), lineage_cut(refs)
-    keys = lambda found: found.where("row.key_b IS NULL").select(F.col("row.table_name").alias("parent"), F.col("row.key_a").alias("key"))
-    lost = fresh = lineage_cut(refs.join(keys(rows), ["parent", "key"], "left_anti").select("row").distinct())
-    while not fresh.isEmpty():
-        reached = refs.join(keys(fresh), ["parent", "key"], "left_semi").select("row").distinct()
-        fresh = lineage_cut(reached.join(lost, "row", "left_anti"))
-        lost = lineage_cut(lost.union(fresh))
-    marked = rows.join(lost.withColumn("lost", F.lit(True)), "row", "left")
-    return marked.select("row.*", F.col("lost").isNull().alias("loadable"))
+    return _keys(mark_loadable(db))
 
 
 def publish_loadable(db: Db, root: str, version: str) -> dict[str, str]:
     """Write the loadable rows as five tables, and the keys of the candidates left out."""
-    found, paths = lineage_cut(loadable_snapshot(db)), {}
-    for name, key in PRIMARY_KEYS.items():
-        own = found.where((F.col("table_name") == name) & F.col("loadable")).select(*[F.col(a).alias(b) for a, b in zip(("key_a", "key_b"), key)])
-        paths[name] = write_table(ingest_split(db[name], list(key))[0].join(own, list(key), "left_semi"), root, name, version)
-    paths["left_out"] = write_table(found.where("NOT loadable").drop("loadable"), root, "left_out", version)
+    marked = mark_loadable(db)
+    paths = {name: write_table(rows.where("loadable").select(*db[name].columns), root, name, version) for name, rows in marked.items()}
+    paths["left_out"] = write_table(_keys(marked).where("NOT loadable").drop("loadable"), root, "left_out", version)
     return paths
