@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import employee_feed, guards, history, integrity, limits, lines, loadable, merges, operations, ordered, reassign, repairs, reports, routing
+from tablewarden.plans import employee_feed, guards, head_pay, history, integrity, limits, lines, loadable, merges, operations, ordered, reassign, repairs, reports, routing
 from tablewarden.session import shared_dir
 from tablewarden.sources.tables import load_db, read_version, write_table
 
@@ -375,3 +375,11 @@ def loadable_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's manager, the managers above up to the top, and the size of their team."""
     return lines.reporting_lines(load_db(spark, data_dir, ["employee", "department"]))
+
+
+def settle_head_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest raises that let every head out-earn their departments; the new employee table is written to the
+    shared folder."""
+    settled, employee = head_pay.settle_head_pay(load_db(spark, data_dir, ["employee", "department"]))
+    write_table(employee, f"{shared_dir(spark).rstrip('/')}/head-pay-{uuid.uuid4().hex}", "employee", "settled")
+    return settled

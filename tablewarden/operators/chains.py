@@ -18,28 +18,42 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     ``nodes`` has a unique ``id``, ``next`` (the id of another node, or NULL) and a number ``weight``.  The result
     keeps them and adds ``steps`` and ``last``, the length and last node of the chain, and ``total``, the weights of the
     node and of all whose chains pass it.  A chain that never ends leads into a circle: it has ``steps`` NULL, and
-    ``last`` is some node of the circle.  For the nodes of a circle ``total`` has no meaning.
+    ``last`` is some node of the circle; each node of a circle is the ``last`` of some chain.
 
-    A node reached by very many others is summed before it is shuffled, and joined as one row.
+    With decimal columns ``height`` and ``climb`` there is also ``peak``, the greatest height that arrives at the
+    node: its own, or that of a node below with the climbs of all steps from there added.
+
+    For the nodes of a circle ``total`` and ``peak`` have no meaning.  A node reached by very many others gets their sums,
+    made before the shuffle, and is joined as one row.
     """
-    moves = F.col("next").isNotNull()
-    found = lineage_cut(nodes.select(
-        "id", "next", "weight", F.col("next").alias("jump"), F.when(moves, 1).otherwise(0).cast("long").alias("steps"),
+    moves, kept = F.col("next").isNotNull(), nodes.columns
+    state = [
+        F.col("next").alias("jump"), F.when(moves, 1).otherwise(0).cast("long").alias("steps"),
         F.coalesce("next", "id").alias("last"), F.col("weight").cast("long").alias("total"),
-    ))
+    ]
+    ahead = [F.col(c).alias(f"{c}2") for c in ("jump", "steps", "last")]
+    gains = [F.sum("total").alias("gain")]
+    moved = [
+        F.col("jump2").alias("jump"), (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
+        F.coalesce("last2", "last").alias("last"), (F.col("total") + F.coalesce("gain", F.lit(0))).alias("total"),
+    ]
+    if "height" in kept:
+        wide = "decimal(38,2)"
+        state += [F.col("height").cast(wide).alias("peak"), F.col("climb").cast(wide).alias("climbed")]
+        ahead += [F.col("climbed").alias("climbed2")]
+        gains += [F.max((F.col("peak") + F.col("climbed")).cast(wide)).alias("arriving")]
+        moved += [F.greatest("peak", "arriving").alias("peak"), (F.col("climbed") + F.col("climbed2")).cast(wide).alias("climbed")]
+    found = lineage_cut(nodes.select(*kept, *state))
     before = None
     while True:
         # Once neither the moving nodes nor their targets get fewer, only circles are left, and every jump ends in one.
         moving = found.agg(F.count("jump"), F.countDistinct("jump")).first()
         if moving[0] == 0 or moving == before:
-            return found.withColumn("steps", F.when(F.col("jump").isNull(), F.col("steps"))).drop("jump")
+            return found.withColumn("steps", F.when(F.col("jump").isNull(), F.col("steps"))).drop("jump", "climbed")
         before = moving
-        ahead = found.select(F.col("id").alias("jump"), F.col("jump").alias("jump2"), F.col("steps").alias("steps2"), F.col("last").alias("last2"))
-        below = found.where("jump IS NOT NULL").groupBy(F.col("jump").alias("id")).agg(F.sum("total").alias("gain"))
-        found = lineage_cut(found.join(ahead, "jump", "left").join(below, "id", "left").select(
-            "id", "next", "weight", F.col("jump2").alias("jump"), (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
-            F.coalesce("last2", "last").alias("last"), (F.col("total") + F.coalesce("gain", F.lit(0))).alias("total"),
-        ))
+        targets = found.select(F.col("id").alias("jump"), *ahead)
+        below = found.where("jump IS NOT NULL").groupBy(F.col("jump").alias("id")).agg(*gains)
+        found = lineage_cut(found.join(targets, "jump", "left").join(below, "id", "left").select(*kept, *moved))
 
 
 def name_circles(ring: DataFrame) -> DataFrame:

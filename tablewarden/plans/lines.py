@@ -14,6 +14,18 @@ from tablewarden.plans.loadable import mark_loadable
 Db = Mapping[str, DataFrame]
 
 
+def loadable_staff(db: Db) -> tuple[DataFrame, DataFrame]:
+    """The loadable employee rows with ``manager_id``, and the loadable department rows.
+
+    The manager is the head of the employee's department, unless that is the employee.
+    """
+    marked = mark_loadable({name: db[name] for name in ("employee", "department")})
+    department = marked["department"].where("loadable").select(*db["department"].columns)
+    manager = F.when(F.col("head_id") != F.col("emp_id"), F.col("head_id")).alias("manager_id")
+    employee = marked["employee"].where("loadable").join(department.select("dept_id", "head_id"), "dept_id", "left")
+    return employee.select(*db["employee"].columns, manager), department
+
+
 def reporting_lines(db: Db) -> DataFrame:
     """For every loadable employee the manager, the number of managers above, the topmost, and all who report to them.
 
@@ -21,10 +33,7 @@ def reporting_lines(db: Db) -> DataFrame:
     another, ``levels`` and ``top_id`` are NULL, and each of them has all others that lead there in the team.
     Only managers are followed upwards; everyone else stands one step below one of them.
     """
-    marked = mark_loadable({name: db[name] for name in ("employee", "department")})
-    heads = marked["department"].where("loadable").select("dept_id", "head_id")
-    manager = F.when(F.col("head_id") != F.col("emp_id"), F.col("head_id")).alias("manager_id")
-    people = lineage_cut(marked["employee"].where("loadable").join(heads, "dept_id", "left").select("emp_id", manager))
+    people = lineage_cut(loadable_staff(db)[0].select("emp_id", "manager_id"))
     direct = people.where("manager_id IS NOT NULL").groupBy(F.col("manager_id").alias("id")).agg(F.count("*").alias("weight"))
     chains = follow_chains(direct.join(people.toDF("id", "next"), "id").select("id", "next", "weight"))
     endless = chains.where("steps IS NULL")
