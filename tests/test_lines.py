@@ -13,11 +13,11 @@ from tablewarden.sources.tables import load_db
 
 def walk(start, up):
     """The nodes met after ``start``, and whether the walk ends."""
-    met, at = [], up.get(start)
+    met, at = {}, up.get(start)
     while at is not None and at not in met:
-        met.append(at)
+        met[at] = True
         at = up.get(at)
-    return met, at is None
+    return list(met), at is None
 
 
 def expected_lines(employees, departments):
