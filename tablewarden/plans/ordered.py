@@ -170,21 +170,24 @@ _FOLD_OUT = StructType(
 )
 
 
-def _capacity_inputs(db: Db, ops: list[str]) -> DataFrame:
-    """Assignment calls with what the stored tables say about them, one row per call."""
-    c = calls(db["assignment_change"], ops).select("seq", "op", "emp_id", "proj_id", "hours")
+def with_stored_assignments(c: DataFrame, db: Db) -> DataFrame:
+    """Assignment calls with what the stored tables say about their employee, key and project."""
     emp = employee_state(db["employee"]).select("emp_id", "__known", "__cap")
     keys = db["assignment"].groupBy("emp_id", "proj_id").agg(
         F.count(F.lit(1)).alias("__key_rows"), F.coalesce(F.sum("hours"), F.lit(0)).alias("__key_hours")
     )
-    projects = db["project"].select("proj_id").distinct().withColumn("__known_proj", F.lit(True)) if "project" in db else None
     c = c.join(emp, "emp_id", "left").join(stored_hours(db["assignment"]), "emp_id", "left")
     c = c.join(keys, ["emp_id", "proj_id"], "left")
-    if projects is not None:
-        c = c.join(projects, "proj_id", "left")
+    if "project" in db:
+        c = c.join(db["project"].select("proj_id").distinct().withColumn("__known_proj", F.lit(True)), "proj_id", "left")
     return c
 
 
+def _capacity_inputs(db: Db, ops: list[str]) -> DataFrame:
+    """Assignment calls with what the stored tables say about them, one row per call."""
+    return with_stored_assignments(calls(db["assignment_change"], ops).select("seq", "op", "emp_id", "proj_id", "hours"), db)
+
+
 def _insert_step(full_checks: bool, capacity_code: int, unknown_code: int):
     """Step of the insert fold: state is the running assigned total and the keys accepted so far."""
 
