@@ -30,6 +30,29 @@ from pyspark.sql.types import StructType
 Step = Callable[[dict, dict], Any]
 
 
+def column_values(column: pa.Array) -> list:
+    """The column's plain Python values, as ``to_pylist`` gives them, but converted all at once where Arrow can."""
+    kind = column.type
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if pa.types.is_string(kind) or pa.types.is_boolean(kind) or pa.types.is_integer(kind) and not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(kind):
+        values = column.fill_null(0).to_numpy().tolist()
+        return [v if known else None for v, known in zip(values, column.is_valid().to_numpy(zero_copy_only=False).tolist())]
+    return column.to_pylist()
+
+
+def batch_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*map(column_values, batch.columns)))
+
+
+def batch_of(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as one Arrow batch, built column by column: several times faster than ``from_pylist``."""
+    return pa.RecordBatch.from_arrays([pa.array([r.get(f.name) for r in rows], f.type) for f in schema], schema=schema)
+
+
 def fold_by_key(
     df: DataFrame,
     key: Sequence[str],
@@ -62,7 +85,7 @@ def fold_by_key(
         state: dict = {}
         for batch in batches:
             out: list[dict] = []
-            for row in batch.to_pylist():
+            for row in batch_rows(batch):
                 k = tuple(row[c] for c in key)
                 if k != current:
                     if finish is not None and current is not fresh:
@@ -70,12 +93,12 @@ def fold_by_key(
                     current, state = k, {}
                 emit(out, step(state, row))
             if out:
-                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                yield batch_of(out, arrow_schema)
         if finish is not None and current is not fresh:
             out = []
             emit(out, finish(state, current))
             if out:
-                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                yield batch_of(out, arrow_schema)
 
     ordered = df.repartition(*[F.col(c) for c in key]).sortWithinPartitions(*key, *order)
     return ordered.mapInArrow(run, schema)
