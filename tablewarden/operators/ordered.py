@@ -19,8 +19,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-from pyspark import StorageLevel
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,18 +106,13 @@ def lineage_cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's checkpoint folder and continue from the stored copy.
 
     Reliable checkpoints live on shared storage and survive the loss of an executor (unlike local
-    ones), and they keep the plans of an iterative job from growing round after round.  The plan is
-    persisted for the duration of the checkpoint so it is computed once, not once for the job and
-    again for the checkpoint write.
+    ones), and they keep the plans of an iterative job from growing round after round.  An eager
+    checkpoint computes the plan once, so no cached copy is kept beside it.
     """
     from tablewarden.session import shared_dir
 
     shared_dir(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def converge(

@@ -7,6 +7,7 @@ from tables import data_dir
 from tablewarden.functions.codes import translate_errors
 from tablewarden.functions.columns import concat_message, conditional, null_default
 from tablewarden.operators import constraints, relational
+from tablewarden.operators.ordered import lineage_cut
 from tablewarden.plans import operations, ordered
 from tablewarden.sources.tables import add_column, empty_like, load_db
 
@@ -103,3 +104,18 @@ def test_rejected_calls_carry_messages(spark):
     rejected = operations.set_salaries(db).rejected()
     assert rejected.where(F.col("message").isNull()).count() == 0
     assert rejected.count() > 0
+
+
+def test_lineage_cut_computes_rows_once_and_caches_none(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def passed_on(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    cached = []
+    rows = spark.range(100).mapInArrow(passed_on, "id long")
+    rows.persist = lambda *level: cached.append(level) or rows
+    assert lineage_cut(rows).count() == 100
+    assert computed.value == 100 and not cached
