@@ -7,6 +7,7 @@ costs one shuffle of the (pre-aggregated) key values, whatever the table size.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,19 +122,29 @@ def _parent_keys(db: Db, parent: str, col: str) -> DataFrame:
 def orphan_references(db: Db, fks: list[str] | None = None) -> DataFrame:
     """Per foreign key: each non-NULL child value with no parent row, and how many child rows hold it.
 
-    Child values are counted before the anti join, so the join sees one row per value.
+    Parent keys and the references to them meet in one aggregate, so a task keeps one entry per value of its share
+    and never sorts the rows of several references at once.
     """
-    out = None
-    for fk, (child, col, parent, pcol, _) in FOREIGN_KEYS.items():
-        if fks is not None and fk not in fks:
-            continue
-        counts = db[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("child_value")).agg(
-            F.count(F.lit(1)).alias("n_rows")
-        )
-        orphans = counts.join(_parent_keys(db, parent, pcol), F.col("child_value") == F.col("__pk"), "left_anti")
-        rows = orphans.select(F.lit(fk).alias("fk_name"), "child_value", "n_rows")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    chosen = {fk: key for fk, key in FOREIGN_KEYS.items() if fks is None or fk in fks}
+    parents = sorted({(parent, pcol) for _, _, parent, pcol, _ in chosen.values()})
+    columns: dict[str, list[Column]] = {}  # by table: what each of its rows says about keys and references
+
+    def use(table: str, col: str, parent: tuple[str, str], constraint: str | None) -> None:
+        columns.setdefault(table, []).append(F.struct(
+            F.lit(parents.index(parent)).alias("domain"), F.col(col).cast("long").alias("child_value"), F.lit(constraint).cast("string").alias("fk_name")
+        ))
+
+    for parent, pcol in parents:
+        use(parent, pcol, (parent, pcol), None)
+    for fk, (child, col, parent, pcol, _) in chosen.items():
+        use(child, col, (parent, pcol), fk)
+    uses = reduce(DataFrame.unionByName, [db[table].select(F.inline(F.array(*found))) for table, found in columns.items()])
+    by_value = uses.where("child_value IS NOT NULL").repartition("domain", "child_value")  # most values are rare: nothing to add up before
+    counts = by_value.groupBy("domain", "child_value").agg(
+        F.count_if(F.col("fk_name").isNull()).alias("parents"), *[F.count_if(F.col("fk_name") == fk).alias(fk) for fk in chosen]
+    )
+    rows = [F.struct(F.lit(fk).alias("fk_name"), "child_value", F.col(fk).alias("n_rows")) for fk in chosen]
+    return counts.where("parents = 0").select(F.inline(F.array(*rows))).where("n_rows > 0")
 
 
 ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(

@@ -68,3 +68,12 @@ def test_report_reads_each_table_once(spark):
 
     plan = jobs.integrity_report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 5 and plan.count("Aggregate") == 2
+
+
+@pytest.mark.parametrize("name", ["orphan_references"])
+def test_references_meet_their_keys_without_sorting_tables(spark, name, capsys):
+    df = getattr(jobs, name)(spark, data_dir("odd"))
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" not in plan and "Sort [child_value" not in plan
