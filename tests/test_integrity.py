@@ -70,7 +70,7 @@ def test_report_reads_each_table_once(spark):
     assert plan.count("Relation [") == 5 and plan.count("Aggregate") == 2
 
 
-@pytest.mark.parametrize("name", ["orphan_references"])
+@pytest.mark.parametrize("name", ["orphan_references", "deferred_key_check"])
 def test_references_meet_their_keys_without_sorting_tables(spark, name, capsys):
     df = getattr(jobs, name)(spark, data_dir("odd"))
     capsys.readouterr()
