@@ -26,18 +26,22 @@ def null_key_part(cols: Sequence[str]) -> Column:
 def check_primary_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows whose key has a NULL part or is held by another row too (every copy is returned).
 
-    The repeated keys are found with an aggregate (map-side partial counts), then the rows are
-    picked out with a semi join, so no key group is ever materialised as a list.
+    The repeated keys are found with an aggregate, then the rows are picked out with a semi join that
+    keeps only repeated keys in memory: rows are neither sorted nor gathered by key.
     """
     cols = list(cols)
     complete = df.where(~null_key_part(cols))
-    repeated = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n")
-    return df.where(null_key_part(cols)).unionByName(complete.join(repeated, cols, "left_semi"))
+    counts = complete.select(*cols).repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = counts.where(F.col("__n") > 1).drop("__n").hint("shuffle_hash")
+    return df.where(null_key_part(cols)).unionByName(complete.join(repeated, cols, "left_semi").select(*df.columns))
 
 
 def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no ``parent_col`` value."""
-    keys = parent.select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
+    """Child rows whose non-NULL ``col`` matches no ``parent_col`` value.
+
+    Each task keeps its share of the parent keys in memory; child rows pass by unsorted.
+    """
+    keys = parent.select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull()).hint("shuffle_hash")
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("__pk"), "left_anti")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import fails
-from tablewarden.operators.constraints import check_delete_restrict, null_key_part, too_large
+from tablewarden.operators.constraints import check_delete_restrict, check_foreign_key, check_primary_key, null_key_part, too_large
 from tablewarden.operators.relational import lookup_one
 from tablewarden.sources.feeds import calls
 from tablewarden.sources.schemas import FEEDS, FOREIGN_KEYS, KNOWN_OPS, PRIMARY_KEYS, TARGET_KEYS
@@ -115,10 +115,6 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(_dup_sql(n, k) for n, k in PRIMARY_KEY
 # ------------------------------------------------------------------------------------ references
 
 
-def _parent_keys(db: Db, parent: str, col: str) -> DataFrame:
-    return db[parent].select(F.col(col).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-
-
 def orphan_references(db: Db, fks: list[str] | None = None) -> DataFrame:
     """Per foreign key: each non-NULL child value with no parent row, and how many child rows hold it.
 
@@ -163,11 +159,8 @@ def key_violations(db: Db) -> DataFrame:
     """
     out = None
     for name, key in PRIMARY_KEYS.items():
-        key = list(key)
         df = db[name]
-        complete = df.where(~null_key_part(key))
-        repeated = complete.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-        bad = df.where(null_key_part(key)).unionByName(complete.join(repeated, key, "left_semi"))
+        bad = check_primary_key(df, key)
         rows = bad.select(
             F.lit(f"pk_{name}").alias("constraint_name"), F.lit(name).alias("table_name"),
             F.to_json(F.struct(*df.columns)).alias("row"),
@@ -175,9 +168,7 @@ def key_violations(db: Db) -> DataFrame:
         out = rows if out is None else out.unionByName(rows)
     for fk, (child, col, parent, pcol, _) in FOREIGN_KEYS.items():
         df = db[child]
-        bad = df.where(F.col(col).isNotNull()).join(
-            _parent_keys(db, parent, pcol), F.col(col) == F.col("__pk"), "left_anti"
-        )
+        bad = check_foreign_key(df, col, db[parent], pcol)
         rows = bad.select(
             F.lit(fk).alias("constraint_name"), F.lit(child).alias("table_name"),
             F.to_json(F.struct(*df.columns)).alias("row"),

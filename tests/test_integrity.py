@@ -2,6 +2,7 @@ import pytest
 
 from tables import data_dir, duck_rows, rows_of
 from tablewarden import jobs
+from tablewarden.operators import constraints
 from tablewarden.plans import integrity
 
 CASES = [
@@ -77,3 +78,15 @@ def test_references_meet_their_keys_without_sorting_tables(spark, name, capsys):
     df.explain()
     plan = capsys.readouterr().out
     assert "LeftAnti" not in plan and "Sort [child_value" not in plan
+
+
+def test_key_checks_keep_keys_in_memory_and_never_sort_rows(spark, capsys):
+    child = spark.createDataFrame([(1, 7), (1, 7), (2, None), (3, 9)], "a long, b long")
+    parent = spark.createDataFrame([(7,), (7,), (None,)], "k long")
+    repeated, orphans = constraints.check_primary_key(child, ["a"]), constraints.check_foreign_key(child, "b", parent, "k")
+    assert (rows_of(repeated), rows_of(orphans)) == ([(1, 7), (1, 7)], [(3, 9)])
+    for df in (repeated, orphans):
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
