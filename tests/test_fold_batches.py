@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pyarrow as pa
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewarden.operators import ordered
 
@@ -22,3 +23,19 @@ def test_values_stay_exact_both_ways():
     assert batch.equals(pa.RecordBatch.from_pylist(ROWS, schema=SCHEMA))
     for part in (batch, batch.slice(1), batch.slice(0, 1)):
         assert repr(list(ordered.batch_rows(part))) == repr(part.to_pylist())
+
+
+def test_a_key_stays_whole_over_a_union_of_joins(spark):
+    def count(state, row):
+        state["n"] = state.get("n", 0) + 1
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, some = spark.range(300), spark.range(100)
+        many = spark.range(3_000_000).selectExpr("id % 300 AS id", "uuid() AS text")
+        rows = few.selectExpr("id", "'' AS text").join(some, "id", "left_semi").unionByName(many.join(some, "id", "left_semi")).selectExpr("id", "length(text) AS size")
+        out = ordered.fold_by_key(rows, ["id"], ["size"], count, StructType([StructField("id", LongType()), StructField("n", LongType())]), lambda state, key: {"id": key[0], "n": state["n"]})
+        assert sorted(map(tuple, out.collect())) == [(k, 10_001) for k in range(100)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
