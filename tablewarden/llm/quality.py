@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.batches import small_batches
+from tablewarden.llm.batches import forget_other_work, small_batches
 from tablewarden.llm.words import PLAIN, word_batches
 from tablewarden.operators.ordered import lineage_cut
 
@@ -118,6 +118,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = 8_000) ->
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_other_work()
         for batch in batches:
             row = 0
             for hashes, dense in text_features(batch["text"]):
@@ -197,6 +198,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] =
 
     @F.arrow_udf("double")
     def predict(texts: pa.Array) -> pa.Array:
+        forget_other_work()
         return pa.array(shared.value.predict(texts))
 
     scored = docs.withColumn("p_text", predict("text"))

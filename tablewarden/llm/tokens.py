@@ -18,7 +18,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tablewarden.llm.batches import give_back_memory, small_batches
+from tablewarden.llm.batches import give_back_memory, keep_for_later_tasks, small_batches
 from tablewarden.llm.words import SPACED, Words, same_bytes, word_batches
 
 PAYLOAD = "<BBq"
@@ -112,12 +111,6 @@ class WordEncoder:
             yield from (ids[a:b] for a, b in zip(edges, edges[1:]))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(path: str) -> WordEncoder:
-    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
-    return WordEncoder(path)
-
-
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = 1) -> None:
     """Encode every text and write the records in ascending ``doc_id`` order.
 
@@ -134,7 +127,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
         part, name = context.partitionId(), f"part-{context.partitionId():05d}.bin"
         store, root = fs.FileSystem.from_uri(folder)
         draft = f"{root}/.{name}.{context.taskAttemptId()}"
-        encoder, last = shared_encoder(tokenizer), [] if end_id is None else [end_id]
+        encoder = keep_for_later_tasks(WordEncoder, tokenizer)  # later tasks know the words of earlier ones
+        last = [] if end_id is None else [end_id]
         position = before = 0
         out = None
         for batch in batches:

@@ -1,4 +1,5 @@
 import os
+import weakref
 import zlib
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from odd_rows import ODD_TEXTS
+from tablewarden.llm.batches import forget_other_work, keep_for_later_tasks
 from tablewarden.llm.tokens import WordEncoder, encode_and_read_back, read_index, read_record, read_tokens, write_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -66,3 +68,12 @@ def test_reads_in_any_order_and_finds_damage(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert encode_and_read_back(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path), PATH).count() == 0
+
+
+def test_known_words_are_kept_only_until_other_work_begins():
+    encoder = keep_for_later_tasks(WordEncoder, PATH)
+    assert keep_for_later_tasks(WordEncoder, PATH) is encoder
+    gone = weakref.ref(encoder)
+    del encoder
+    forget_other_work()
+    assert gone() is None
